@@ -110,13 +110,12 @@ def center_by_group(df: DataFrame, keys: Sequence[str], col: str, alias: str) ->
     broadcast), so a hot group is combined map-side instead of landing whole in
     one window task.
     """
+    renamed = {k: f"__key_{i}" for i, k in enumerate(keys)}
     means = df.groupBy(*keys).agg(F.avg(col).alias("__group_mean"))
-    null_safe = [df[k].eqNullSafe(means[k]) for k in keys]
-    means = means.persist()
-    side = F.broadcast(means) if means.count() <= 1_000_000 else means
-    joined = df.join(side, null_safe, "left")
-    return joined.select(*[df[c] for c in df.columns],
-                         (F.col(col) - F.col("__group_mean")).alias(alias))
+    means = means.select(*[F.col(k).alias(v) for k, v in renamed.items()], "__group_mean")
+    condition = [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()]
+    joined = join_small(df, means, condition, "left")
+    return joined.select(*df.columns, (F.col(col) - F.col("__group_mean")).alias(alias))
 
 
 def first_rows(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:

@@ -89,13 +89,17 @@ def classification_report(df: DataFrame, label: str, pred: str,
         F.sum(F.col("recall") * F.col("support")).alias("wr"),
         F.sum(F.col("f1") * F.col("support")).alias("wf"))
     n = F.col("n")
+
+    def row(name, precision, recall, f1):
+        return F.struct(F.lit(name).alias("row"), precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"), f1.cast("double").alias("f1"),
+                        n.cast("long").alias("support"))
+
     summary = totals.select(F.inline(F.array(
-        F.struct(F.lit("accuracy").alias("row"), F.lit(None).cast("double").alias("precision"),
-                 F.lit(None).cast("double").alias("recall"), _safe_div(F.col("tp"), n).alias("f1"),
-                 n.cast("long").alias("support")),
-        F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), n.cast("long")),
-        F.struct(F.lit("weighted avg"), _safe_div(F.col("wp"), n), _safe_div(F.col("wr"), n),
-                 _safe_div(F.col("wf"), n), n.cast("long")),
+        row("accuracy", F.lit(None), F.lit(None), _safe_div(F.col("tp"), n)),
+        row("macro avg", F.col("mp"), F.col("mr"), F.col("mf")),
+        row("weighted avg", _safe_div(F.col("wp"), n), _safe_div(F.col("wr"), n),
+            _safe_div(F.col("wf"), n)),
     )))
     return per_class.drop("tp").unionByName(summary)
 
