@@ -53,7 +53,7 @@ def duck_query(sql: str, root: str):
     """Run ``sql`` in DuckDB with each table registered as a view over its Parquet file."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con.execute(sql).fetchall(), [d[0] for d in con.description]
 
 
