@@ -1,10 +1,10 @@
 """Least squares from distributed sufficient statistics.
 
-A linear fit needs only the cross-product sums of features and label, one
+A linear fit needs only the means and co-moments of features and label, one
 aggregate pass whatever the row count; the d x d system is solved on the
-driver (d is the feature count, not the data size).  Grouped sums give one
-fit per group, and per-fold sums give every cross-validation fit from a single
-pass (a fold's training sums are the total minus the fold's own).
+driver (d is the feature count, not the data size).  Grouped moments give one
+fit per group, and per-fold moments give every cross-validation fit from a
+single pass (a fold's training moments merge the other folds' moments).
 """
 
 from __future__ import annotations
@@ -34,50 +34,62 @@ def fit_line(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame
                       (F.col("__my") - slope * F.col("__mx")).alias("intercept"))
 
 
-def gram_sums(df: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
-    """One aggregate pass: n, sums of x_i, y, x_i x_j (i <= j), x_i y and y^2 per group."""
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(label).alias("sy"),
-            F.sum(F.col(label) * F.col(label)).alias("syy")]
+def moment_sums(df: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
+    """One aggregate pass per group: n, means, and centred co-moments (n times the
+    population covariances) of features and label.
+
+    Spark's covariance aggregates are updated and merged with numerically
+    stable formulas, so large offsets (a year such as 2013 as a feature) do not
+    cost precision the way raw sums of squares would.
+    """
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(label).alias("my"),
+            F.var_pop(label).alias("vyy")]
     for i, a in enumerate(features):
-        aggs.append(F.sum(F.col(a).cast("double")).alias(f"sx_{i}"))
-        aggs.append(F.sum(F.col(a) * F.col(label)).alias(f"sxy_{i}"))
+        aggs.append(F.avg(F.col(a).cast("double")).alias(f"mx_{i}"))
+        aggs.append(F.covar_pop(a, label).alias(f"cxy_{i}"))
         for j in range(i, len(features)):
-            aggs.append(F.sum(F.col(a) * F.col(features[j])).alias(f"sxx_{i}_{j}"))
+            aggs.append(F.covar_pop(a, features[j]).alias(f"cxx_{i}_{j}"))
     return df.groupBy(*by).agg(*aggs)
 
 
-def _system(sums: dict, d: int) -> tuple[np.ndarray, np.ndarray]:
-    """The augmented normal equations [1, x]' [1, x] and [1, x]' y from the sums."""
-    a = np.zeros((d + 1, d + 1))
-    b = np.zeros(d + 1)
-    a[0, 0] = sums["n"]
-    b[0] = sums["sy"]
-    for i in range(d):
-        a[0, i + 1] = a[i + 1, 0] = sums[f"sx_{i}"]
-        b[i + 1] = sums[f"sxy_{i}"]
-        for j in range(i, d):
-            a[i + 1, j + 1] = a[j + 1, i + 1] = sums[f"sxx_{i}_{j}"]
-    return a, b
+class Moments:
+    """Means and co-moments of a block of rows; blocks merge exactly (Chan et al.)."""
 
+    def __init__(self, n: float, mean: np.ndarray, comoment: np.ndarray):
+        self.n, self.mean, self.comoment = float(n), mean, comoment
 
-def solve_sums(sums: dict, d: int, alpha: float = 0.0) -> tuple[float, np.ndarray]:
-    """Intercept and coefficients minimising SSE + alpha |b|^2 (intercept not penalised)."""
-    a, b = _system(sums, d)
-    a = a + alpha * np.diag([0.0] + [1.0] * d)
-    sol = np.linalg.lstsq(a, b, rcond=None)[0]
-    return float(sol[0]), sol[1:]
+    @classmethod
+    def from_row(cls, row: dict, d: int) -> "Moments":
+        n = row["n"]
+        mean = np.array([row[f"mx_{i}"] for i in range(d)] + [row["my"]], dtype=float)
+        c = np.zeros((d + 1, d + 1))
+        for i in range(d):
+            c[i, d] = c[d, i] = row[f"cxy_{i}"]
+            for j in range(i, d):
+                c[i, j] = c[j, i] = row[f"cxx_{i}_{j}"]
+        c[d, d] = row["vyy"]
+        return cls(n, mean, c * n)
 
+    def __add__(self, other: "Moments") -> "Moments":
+        n = self.n + other.n
+        delta = other.mean - self.mean
+        mean = self.mean + delta * other.n / n
+        comoment = self.comoment + other.comoment + np.outer(delta, delta) * self.n * other.n / n
+        return Moments(n, mean, comoment)
 
-def subtract_sums(total: dict, part: dict) -> dict:
-    """Sums of the rows in ``total`` but not in ``part``."""
-    return {k: total[k] - part[k] for k in total if k in part and isinstance(total[k], (int, float))}
+    def solve(self, alpha: float = 0.0) -> tuple[float, np.ndarray]:
+        """Intercept and coefficients minimising SSE + alpha |b|^2 (intercept not penalised)."""
+        d = len(self.mean) - 1
+        sxx = self.comoment[:d, :d] + alpha * np.eye(d)
+        b = np.linalg.lstsq(sxx, self.comoment[:d, d], rcond=None)[0]
+        return float(self.mean[d] - self.mean[:d] @ b), b
 
 
 def fit_least_squares(df: DataFrame, features: Sequence[str], label: str,
                       alpha: float = 0.0) -> tuple[float, np.ndarray]:
     """Intercept and coefficients of (ridge) least squares over all rows of ``df``."""
-    row = gram_sums(df, features, label).first().asDict()
-    return solve_sums(row, len(features), alpha)
+    row = moment_sums(df, features, label).first().asDict()
+    return Moments.from_row(row, len(features)).solve(alpha)
 
 
 def linear_prediction(features: Sequence[str], coefficients, intercept: float) -> Column:
