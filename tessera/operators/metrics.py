@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import running_total
+from tessera.operators.ordering import join_small, running_total
 
 
 def _safe_div(num: Column, den: Column) -> Column:
@@ -104,33 +104,39 @@ def classification_report(df: DataFrame, label: str, pred: str,
     return per_class.drop("tp").unionByName(summary)
 
 
-def _score_counts(df: DataFrame, label: str, score: str, positive: float) -> DataFrame:
-    """One row per distinct score: positives ``tp`` and negatives ``fp`` holding it."""
+def _score_counts(df: DataFrame, label: str, score: str, positive: float,
+                  by: Sequence[str] = ()) -> DataFrame:
+    """One row per (group, distinct score): positives ``tp`` and negatives ``fp`` holding it."""
     is_pos = F.col(label) == F.lit(positive)
-    return df.groupBy(F.col(score).cast("double").alias("threshold")).agg(
+    return df.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(
         F.sum(F.when(is_pos, 1).otherwise(0)).cast("long").alias("tp"),
         F.sum(F.when(is_pos, 0).otherwise(1)).cast("long").alias("fp"))
 
 
-def threshold_curve(df: DataFrame, label: str, score: str, positive: float = 1.0) -> DataFrame:
-    """Per distinct score t: rows with score >= t predicted positive; tp, fp,
+def threshold_curve(df: DataFrame, label: str, score: str, positive: float = 1.0,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Per (group and) distinct score t: rows with score >= t predicted positive; tp, fp,
     precision, recall and false-positive rate (0 when a class is empty)."""
-    counts = _score_counts(df, label, score, positive)
-    totals = counts.agg(F.sum("tp").alias("p"), F.sum("fp").alias("n")).first()
-    n_pos, n_neg = int(totals["p"] or 0), int(totals["n"] or 0)
-    cum = running_total(counts, "threshold", ["tp", "fp"], descending=True)
+    groups = list(by) or ["__all"]
+    if not by:
+        df = df.withColumn("__all", F.lit(0))
+    counts = _score_counts(df, label, score, positive, groups).persist()
+    totals = counts.groupBy(*groups).agg(F.sum("tp").alias("__p"), F.sum("fp").alias("__n"))
+    cum = running_total(counts, "threshold", ["tp", "fp"], partition_cols=groups, descending=True)
+    cum = join_small(cum, totals, groups)
     return cum.select(
-        "threshold",
+        *by, "threshold",
         F.col("cum_tp").cast("long").alias("tp"),
         F.col("cum_fp").cast("long").alias("fp"),
         _safe_div(F.col("cum_tp"), F.col("cum_tp") + F.col("cum_fp")).alias("precision"),
-        _safe_div(F.col("cum_tp"), F.lit(n_pos)).alias("recall"),
-        _safe_div(F.col("cum_fp"), F.lit(n_neg)).alias("fpr"),
+        _safe_div(F.col("cum_tp"), F.col("__p")).alias("recall"),
+        _safe_div(F.col("cum_fp"), F.col("__n")).alias("fpr"),
         F.col("tp").alias("step_tp"), F.col("fp").alias("step_fp"),
     )
 
 
-def curve_areas(df: DataFrame, label: str, score: str, positive: float = 1.0) -> DataFrame:
+def curve_areas(df: DataFrame, label: str, score: str, positive: float = 1.0,
+                by: Sequence[str] = ()) -> DataFrame:
     """Trapezoid areas under the ROC and precision-recall curves of ``score``.
 
     ROC runs from (0, 0) through every threshold; PR starts at recall 0 with the
@@ -138,7 +144,7 @@ def curve_areas(df: DataFrame, label: str, score: str, positive: float = 1.0) ->
     Each point's predecessor is its cumulative count minus its own counts, so
     the areas are one aggregate over the curve.
     """
-    curve = threshold_curve(df, label, score, positive)
+    curve = threshold_curve(df, label, score, positive, by)
     tp, fp = F.col("tp"), F.col("fp")
     prev_tp, prev_fp = tp - F.col("step_tp"), fp - F.col("step_fp")
     recall, fpr, prec = F.col("recall"), F.col("fpr"), F.col("precision")
@@ -147,7 +153,7 @@ def curve_areas(df: DataFrame, label: str, score: str, positive: float = 1.0) ->
     prev_recall = F.when(tp == 0, F.lit(0.0)).otherwise(recall * prev_tp / tp)
     prev_fpr = F.when(fp == 0, F.lit(0.0)).otherwise(fpr * prev_fp / fp)
     prev_prec = F.when(prev_tp + prev_fp == 0, prec).otherwise(prev_tp / (prev_tp + prev_fp))
-    return curve.agg(
+    return curve.groupBy(*by).agg(
         F.sum((fpr - prev_fpr) * (recall + prev_recall) / 2).alias("roc_auc"),
         F.sum((recall - prev_recall) * (prec + prev_prec) / 2).alias("pr_auc"),
     )
