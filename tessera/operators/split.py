@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import hash_hex8, keyed_uniform
@@ -101,3 +101,13 @@ def time_split(df: DataFrame, col: str, start: str, cut: str, end: str,
     s, c, e = (F.to_date(F.lit(x)) for x in (start, cut, end))
     part = F.when((day >= s) & (day < c), names[0]).when((day >= c) & (day <= e), names[1])
     return df.withColumn("split", part).filter(F.col("split").isNotNull())
+
+
+def content_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """Add a key for tables without one: a digest of the row's values plus its ordinal
+    among identical rows, so copies of a row get distinct, reproducible keys."""
+    digest = F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    copies = Window.partitionBy("__digest").orderBy("__digest")
+    return (df.withColumn("__digest", digest)
+            .withColumn(name, F.concat_ws(":", "__digest", F.row_number().over(copies).cast("string")))
+            .drop("__digest"))
