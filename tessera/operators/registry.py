@@ -56,11 +56,13 @@ def _effective_model_deletes(log: DataFrame) -> DataFrame:
             .filter(F.col("cum_delta") == 0).select("name", F.col("seq").alias("kill_seq")))
 
 
-def current_versions(log: DataFrame) -> DataFrame:
+def current_versions(log: DataFrame, positions: bool = False) -> DataFrame:
     """One row per live (name, version): stage, description, run_id, last_seq and
     ``is_latest_in_stage`` (no live version of the same model and stage is higher).
 
-    Rows repeating a ``seq`` count once.
+    Rows repeating a ``seq`` count once.  With ``positions``, also the seqs of
+    the version's register (``reg_seq``), last stage change (``stage_seq``) and
+    last description (``desc_seq``), enough to replay the state later.
     """
     log = log.dropDuplicates(["seq"]).select(
         "seq", "name", "version", "action", "stage", "description", "run_id")
@@ -78,12 +80,34 @@ def current_versions(log: DataFrame) -> DataFrame:
     events = versions.drop("run_id").join(lives, ["name", "version"]).filter(F.col("seq") >= F.col("reg_seq"))
     staged = F.col("action").isin("register", "transition")
     described = (F.col("action") == "describe") & F.col("description").isNotNull()
-    state = events.groupBy("name", "version", "run_id").agg(
-        F.max(F.when(staged, F.struct("seq", normalise_stage().alias("stage")))).getField("stage").alias("stage"),
-        F.max(F.when(described, F.struct("seq", "description"))).getField("description").alias("description"),
+    state = events.groupBy("name", "version", "run_id", "reg_seq").agg(
+        F.max(F.when(staged, F.struct("seq", normalise_stage().alias("stage")))).alias("__stage"),
+        F.max(F.when(described, F.struct("seq", "description"))).alias("__desc"),
         F.max(F.when(staged | described, F.col("seq"))).alias("last_seq"))
+    state = state.select(
+        "name", "version", F.col("__stage.stage").alias("stage"),
+        F.col("__desc.description").alias("description"), "run_id", "last_seq", "reg_seq",
+        F.col("__stage.seq").alias("stage_seq"), F.col("__desc.seq").alias("desc_seq"))
     top = state.groupBy("name", "stage").agg(F.max("version").alias("__top"))
+    extra = ["reg_seq", "stage_seq", "desc_seq"] if positions else []
     return (state.join(top, ["name", "stage"])
             .withColumn("is_latest_in_stage", F.col("version") == F.col("__top"))
             .select("name", "version", "stage", "description", "run_id", "last_seq",
-                    "is_latest_in_stage"))
+                    "is_latest_in_stage", *extra))
+
+
+def state_as_events(state: DataFrame) -> DataFrame:
+    """Log rows that reduce to ``state`` (from ``current_versions(..., positions=True)``):
+    a register at its seq, the last stage change, and the last description."""
+    cols = ["seq", "name", "version", "action", "stage", "description", "run_id"]
+    reg = state.select(F.col("reg_seq").alias("seq"), "name", "version", F.lit("register").alias("action"),
+                       F.when(F.col("stage_seq") == F.col("reg_seq"), F.col("stage")).otherwise(F.lit("None"))
+                       .alias("stage"), F.lit(None).cast("string").alias("description"), "run_id")
+    moved = state.filter(F.col("stage_seq") > F.col("reg_seq")).select(
+        F.col("stage_seq").alias("seq"), "name", "version", F.lit("transition").alias("action"), "stage",
+        F.lit(None).cast("string").alias("description"), F.lit(None).cast("string").alias("run_id"))
+    described = state.filter(F.col("desc_seq").isNotNull()).select(
+        F.col("desc_seq").alias("seq"), "name", "version", F.lit("describe").alias("action"),
+        F.lit(None).cast("string").alias("stage"), "description",
+        F.lit(None).cast("string").alias("run_id"))
+    return reg.select(*cols).unionByName(moved.select(*cols)).unionByName(described.select(*cols))

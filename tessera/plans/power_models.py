@@ -61,24 +61,32 @@ def fit_per_year(df: DataFrame, store: RunStore, experiment: str = "voltage_per_
     return df.sparkSession.createDataFrame(lookup, "Year int, run_id string")
 
 
-def score_per_year(df: DataFrame, lookup: DataFrame, store: RunStore) -> DataFrame:
+def load_year_models(lookup: DataFrame, store: RunStore) -> dict[int, tuple[str, PipelineModel]]:
+    """Each year's run id and loaded model (the lookup has one small row per year)."""
+    return {r["Year"]: (r["run_id"], PipelineModel.load(store.model_path(r["run_id"])))
+            for r in lookup.collect()}
+
+
+def score_with_models(df: DataFrame, models: dict[int, tuple[str, PipelineModel]]) -> DataFrame:
     """Every reading with its year's run id and prediction (null without complete features)."""
     with_year = df.withColumn("Year", F.year("Datetime").cast("int"))
     parts = []
-    for row in lookup.collect():
-        model = PipelineModel.load(store.model_path(row["run_id"]))
-        year_rows = with_year.filter(in_year("Datetime", row["Year"]))
+    for year, (run_id, model) in models.items():
+        year_rows = with_year.filter(in_year("Datetime", year))
         scored = model.transform(year_rows.filter(complete(FEATURES))).drop("features")
         missing = year_rows.filter(~complete(FEATURES)).withColumn("prediction", F.lit(None).cast("double"))
-        parts += [scored.withColumn("run_id", F.lit(row["run_id"])),
-                  missing.withColumn("run_id", F.lit(row["run_id"]))]
-    known = [r["Year"] for r in lookup.collect()]
-    orphans = with_year.filter(F.col("Year").isNull() | ~F.col("Year").isin(*known)).withColumns(
+        parts += [scored.withColumn("run_id", F.lit(run_id)), missing.withColumn("run_id", F.lit(run_id))]
+    orphans = with_year.filter(F.col("Year").isNull() | ~F.col("Year").isin(*models.keys())).withColumns(
         {"prediction": F.lit(None).cast("double"), "run_id": F.lit(None).cast("string")})
     out = reduce(DataFrame.unionByName, parts, orphans)
     return out.withColumnRenamed("prediction", "Prediction")
 
 
+def score_per_year(df: DataFrame, lookup: DataFrame, store: RunStore) -> DataFrame:
+    """``score_with_models`` with the models named by a (Year, run_id) lookup."""
+    return score_with_models(df, load_year_models(lookup, store))
+
+
 def power_models_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Readings scored by their own year's boosted-tree model, with that model's run id."""
     df = readings(spark, root)

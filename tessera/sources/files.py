@@ -42,12 +42,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def read_parquet_merged(spark: SparkSession, path: str) -> DataFrame:
+def read_parquet_merged(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Parquet folder whose files have different columns, read with the union of them.
 
-    Columns absent from a file read as null for that file's rows.
+    Columns absent from a file read as null for that file's rows.  With
+    ``recursive`` the files of sub-folders are read too (no partition inference).
     """
-    return spark.read.option("mergeSchema", True).parquet(path)
+    return (spark.read.option("mergeSchema", True).option("recursiveFileLookup", recursive)
+            .parquet(path))
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 
@@ -33,3 +35,12 @@ TAXI_TRIPS_SCHEMA = StructType([
     StructField("tip_amount", DoubleType()),
     StructField("total_amount", DoubleType()),
 ])
+
+# Declared schema of meter-reading files.
+POWER_READINGS_SCHEMA = StructType([
+    StructField("meter_id", LongType()),
+    StructField("Datetime", TimestampNTZType()),
+    *[StructField(c, DoubleType()) for c in (
+        "Global_active_power", "Global_reactive_power", "Voltage", "Global_intensity",
+        "Sub_metering_1", "Sub_metering_2", "Sub_metering_3")],
+])
