@@ -104,8 +104,8 @@ def _propose(space: dict, history: list[dict], rng: np.random.Generator, gamma:
 
 
 def adaptive_search(objective: Callable[[dict], float], space: dict, max_evals: int = 40,
-                    seed: int = 42, startup: int = 10, batch: int = 4,
-                    parallelism: int = 4) -> list[dict]:
+                    seed: int = 42, startup: int = 10, batch: int = 6,
+                    parallelism: int = 6) -> list[dict]:
     """Random start, then rounds of ``batch`` proposals guided by all earlier losses."""
     rng = np.random.default_rng(seed)
     history: list[dict] = []

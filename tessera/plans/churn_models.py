@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, Imputer, PCA, StandardScaler, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -168,9 +168,12 @@ def churn_svm_rbf(spark: SparkSession, root: str, components: int = 256) -> Data
     n_train = train_s.count()
     rff = RandomFourierFeatures(inputCol="std_features", outputCol="rff", gamma=gamma,
                                 components=components, numInputs=len(features), seed=42)
-    svm = linear_svm("rff", "label", c=1.0, n_train=n_train, max_iter=200)
-    model = Pipeline(stages=[rff, svm]).fit(train_s)
+    svm = linear_svm("rff", "label", c=1.0, n_train=n_train, max_iter=50)
+    # The optimiser passes over the mapped rows every iteration: map them once.
+    mapped = rff.transform(train_s).select("rff", "label").persist()
+    model = PipelineModel(stages=[rff, svm.fit(mapped)])
     scored = model.transform(scaler.transform(test))
+    mapped.unpersist()
     return scored.select(KEY, "label", "prediction")
 
 
@@ -207,7 +210,8 @@ def churn_bagging(spark: SparkSession, root: str, members: int = 10) -> DataFram
     """Ten depth-5 trees on bootstrap weights of training customers; probabilities averaged."""
     train, test, _ = _prepared(spark, root)
     train = train.persist()
-    models = bagging(train, KEY, lambda: decision_tree(max_depth=5, seed=42), n=members, seed=42)
+    models = bagging(train, KEY, lambda: decision_tree(max_depth=5, seed=42), n=members, seed=42,
+                     parallelism=8)
     out = bagged_probability(models, test, "probability")
     return out.select(KEY, "label", "probability",
                       F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0).alias("prediction"))
@@ -229,7 +233,7 @@ def churn_stacking(spark: SparkSession, root: str, folds: int = 10) -> DataFrame
     train = assign_folds(train, KEY, folds, salt="fold").persist()
     makers = {"tree": lambda: decision_tree(max_depth=5, seed=42),
               "logistic": lambda: logistic_regression(max_iter=100)}
-    oof = out_of_fold(train, "fold", folds, makers)
+    oof = out_of_fold(train, "fold", folds, makers, parallelism=8)
     stack_features = ["oof_tree", "oof_logistic", *features]
     final_train = assemble(stack_features, "stack_features", "skip").transform(oof).persist()
     final = logistic_regression("stack_features", max_iter=100).fit(final_train)
@@ -310,13 +314,13 @@ def churn_feature_elimination(spark: SparkSession, root: str, folds: int = 5) ->
             remaining.remove(weakest)
         return order, scores
 
-    per_fold = run_all([lambda f=f: eliminate(train.filter(F.col("fold") != f),
-                                              train.filter(F.col("fold") == f))
-                        for f in range(folds)], 4)
+    tasks = [lambda f=f: eliminate(train.filter(F.col("fold") != f), train.filter(F.col("fold") == f))
+             for f in range(folds)]
+    results = run_all([*tasks, lambda: eliminate(train, None)], folds + 1)
+    per_fold, (order, _) = results[:folds], results[folds]
     sizes = range(1, len(features) + 1)
     mean_f1 = {n: float(np.mean([s[n] for _, s in per_fold])) for n in sizes}
     best_n = max(sizes, key=lambda n: (mean_f1[n], -n))
-    order, _ = eliminate(train, None)
     removed = order[: len(features) - best_n]
     rank = {name: len(features) - i for i, name in enumerate(order)}  # 1 = last survivor
     rows = [(c, c not in removed, rank[c], best_n, mean_f1[best_n]) for c in features]

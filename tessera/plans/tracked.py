@@ -119,7 +119,7 @@ _TRIALS_SCHEMA = "trial_id int, n_trees int, max_depth int, max_features int, lo
 def property_random_trials(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Twenty forest settings drawn at random and their validation MSE."""
     train, valid, _ = _three_way(spark, root)
-    trials = random_trials(_forest_objective(train, valid), FOREST_SPACE, n, seed=42)
+    trials = random_trials(_forest_objective(train, valid), FOREST_SPACE, n, seed=42, parallelism=8)
     rows = [(t["trial_id"], t["n_trees"], t["max_depth"], t["max_features"], t["loss"], t["status"])
             for t in trials]
     return spark.createDataFrame(rows, _TRIALS_SCHEMA)
@@ -130,7 +130,7 @@ def property_forest_tuning(spark: SparkSession, root: str, max_evals: int = 40)
     on train and its test MSE recorded next to the trial table."""
     train, valid, test = _three_way(spark, root)
     objective = _forest_objective(train, valid)
-    trials = mark_best(adaptive_search(objective, FOREST_SPACE, max_evals, seed=42))
+    trials = mark_best(adaptive_search(objective, FOREST_SPACE, max_evals, seed=42, parallelism=8))
     best = next(t for t in trials if t["is_best"])
     test_mse = _forest_objective(train, test)(best)
     out = work_dir(spark, "property_forest_tuning")
