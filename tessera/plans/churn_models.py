@@ -333,3 +333,15 @@ def record_json(spark: SparkSession, job: str, payload: dict) -> str:
     path = work_dir(spark, job) + "/summary"
     spark.createDataFrame([(json.dumps(payload),)], "summary string").write.text(path)
     return path
+
+
+def churn_model_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and false-positive rate of the logistic churn model on test customers
+    at each distinct predicted probability, for choosing an operating threshold."""
+    from tessera.operators.metrics import threshold_curve
+
+    train, test, _ = _prepared(spark, root)
+    model = logistic_regression(max_iter=100).fit(train.persist())
+    scored = positive_probability(model, test, "probability")
+    return threshold_curve(scored, "label", "probability").select(
+        "threshold", "tp", "fp", "precision", "recall", "fpr")

@@ -14,6 +14,7 @@ from tessera.functions import fill_missing
 from tessera.operators.frame import first_rows, join_lookup, year_of
 from tessera.operators.linear import fit_line
 from tessera.operators.metrics import regression_scores
+from tessera.operators.ordering import join_small
 from tessera.sources import load
 
 MEASURES = ("Global_active_power", "Global_reactive_power", "Voltage", "Global_intensity",
@@ -115,7 +116,7 @@ def power_line_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every reading scored with its own year's line (null without a line or input)."""
     df = readings(spark, root)
     lines = yearly_lines(df).select("Year", "slope", "intercept")
-    scored = df.withColumn("Year", year_of("Datetime")).join(F.broadcast(lines), "Year", "left")
+    scored = join_small(df.withColumn("Year", year_of("Datetime")), lines, "Year", "left")
     return scored.select(
         "meter_id", "Datetime", "Year", "Voltage",
         (F.col("intercept") + F.col("slope") * F.col("Global_active_power")).alias("Prediction"))

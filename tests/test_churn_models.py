@@ -86,3 +86,27 @@ def test_grid_search(spark, small):
     assert sum(r["chosen"] for r in rows) == 1
     best = max(rows, key=lambda r: (r["mean_f1"], -r["reg_param"]))
     assert best["chosen"]
+
+
+def test_threshold_curve_brute_force(spark):
+    from tessera.operators.metrics import threshold_curve
+
+    rng = np.random.default_rng(11)
+    # made-up scores with many ties, and labels
+    scores = rng.integers(0, 40, size=3000) / 7.0
+    labels = (rng.random(3000) < 0.3).astype(float)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(labels, scores)], "label double, s double")
+    got = {r["threshold"]: r for r in threshold_curve(df, "label", "s").collect()}
+    assert len(got) == len(set(scores.tolist()))
+    for t, r in got.items():
+        sel = scores >= t
+        assert r["tp"] == int((sel & (labels == 1)).sum()) and r["fp"] == int((sel & (labels == 0)).sum())
+
+
+def test_model_threshold_curve(spark, small):
+    rows = sorted(cm.churn_model_threshold_curve(spark, small).collect(), key=lambda r: -r["threshold"])
+    _, test, _ = cm._prepared(spark, small)
+    labels = [r["label"] for r in test.select("label").collect()]
+    assert rows[-1]["tp"] == sum(labels) and rows[-1]["fp"] == len(labels) - sum(labels)
+    assert all(a["tp"] <= b["tp"] and a["fp"] <= b["fp"] for a, b in zip(rows, rows[1:]))
+    assert rows[-1]["recall"] == 1.0 and rows[-1]["fpr"] == 1.0
