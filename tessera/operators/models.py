@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame
 
 from tessera.operators.features import assemble
 
+# Split statistics a forest task may hold at once.  Deep forests need more passes per
+# level with a smaller buffer, but several concurrent fits stay within a modest heap.
+FOREST_TASK_MB = 64
+
 
 def linear_regression(features: str = "features", label: str = "label", max_iter: int = 10,
                       reg: float = 0.0) -> LinearRegression:
@@ -52,7 +56,8 @@ def decision_tree(features: str = "features", label: str = "label", max_depth: i
 def forest_classifier(features: str = "features", label: str = "label", trees: int = 20,
                       max_depth: int = 5, seed: int = 42) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=trees,
-                                  maxDepth=max_depth, seed=seed)
+                                  maxDepth=max_depth, seed=seed, cacheNodeIds=True,
+                                  maxMemoryInMB=FOREST_TASK_MB)
 
 
 def boosted_classifier(features: str = "features", label: str = "label", max_depth: int = 5,
@@ -67,7 +72,8 @@ def forest_regressor(features: str = "features", label: str = "label", trees: in
     """Mean of bootstrapped variance-impurity trees; ``max_features`` per split."""
     return RandomForestRegressor(featuresCol=features, labelCol=label, numTrees=trees,
                                  maxDepth=max_depth, featureSubsetStrategy=str(max_features),
-                                 minInstancesPerNode=min_leaf, seed=seed)
+                                 minInstancesPerNode=min_leaf, seed=seed, cacheNodeIds=True,
+                                 maxMemoryInMB=FOREST_TASK_MB)
 
 
 def boosted_regressor(features: str = "features", label: str = "label", rounds: int = 20,
@@ -92,3 +98,10 @@ def kmeans(features: str = "features", k: int = 7, seed: int = 42, max_iter: int
 def fit_pipeline(train: DataFrame, features: Sequence[str], learner, extra_stages=()) -> PipelineModel:
     """Assemble (rows with a missing feature are skipped) and fit ``learner`` on ``train``."""
     return Pipeline(stages=[*extra_stages, assemble(features), learner]).fit(train)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a frame that has fewer partitions than the cluster has cores (a single
+    large file read as one split), so iterative fits use every core; otherwise unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -22,10 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ensembles import (
-    adaboost,
     bagged_probability,
     bagging,
-    boosted_vote,
     out_of_fold,
     positive_probability,
 )
@@ -40,6 +38,7 @@ from tessera.operators.models import (
     logistic_regression,
 )
 from tessera.operators.parallel import run_all
+from tessera.operators.stumps import samme, stump_vote
 from tessera.operators.split import assign_folds
 from tessera.plans.churn import (
     CATEGORY_COLUMNS,
@@ -218,13 +217,16 @@ def churn_bagging(spark: SparkSession, root: str, members: int = 10) -> DataFram
 
 
 def churn_adaboost(spark: SparkSession, root: str, rounds: int = 50) -> DataFrame:
-    """SAMME boosting of depth-one trees; each round's error and weight are written to a table."""
-    train, test, _ = _prepared(spark, root)
-    members, history = adaboost(train.select(KEY, "label", "features"),
-                                lambda: decision_tree(max_depth=1, seed=42), rounds=rounds)
+    """SAMME boosting of depth-one trees; each round's error and weight are written to a table.
+
+    Each round is one histogram aggregate over the training customers; row
+    weights are recomputed from the earlier stumps rather than stored.
+    """
+    train, test, features = _prepared(spark, root)
+    members, history = samme(train.select("label", *features).persist(), features, rounds=rounds)
     spark.createDataFrame(history, "round int, error double, alpha double, status string").write.parquet(
         work_dir(spark, "churn_adaboost") + "/rounds")
-    return boosted_vote(members, test, "prediction").select(KEY, "label", "prediction")
+    return test.select(KEY, "label", stump_vote(members).alias("prediction"))
 
 
 def churn_stacking(spark: SparkSession, root: str, folds: int = 10) -> DataFrame:

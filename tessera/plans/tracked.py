@@ -96,18 +96,20 @@ def wine_nested_run_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _forest_objective(train: DataFrame, valid: DataFrame):
+    """Validation MSE of a forest with the trial's settings, fitted on ``train``
+    (``train`` already holds the assembled ``features``)."""
     def objective(s: dict) -> float:
-        model = Pipeline(stages=[assemble(FEATURES), forest_regressor(
-            label=LABEL, trees=int(s["n_trees"]), max_depth=int(s["max_depth"]),
-            max_features=int(s["max_features"]), seed=42)]).fit(train)
-        return regression_scores(model.transform(valid), LABEL, "prediction").first()["mse"]
+        forest = forest_regressor(label=LABEL, trees=int(s["n_trees"]), max_depth=int(s["max_depth"]),
+                                  max_features=int(s["max_features"]), seed=42).fit(train)
+        scored = forest.transform(assemble(FEATURES).transform(valid))
+        return regression_scores(scored, LABEL, "prediction").first()["mse"]
 
     return objective
 
 
 def _three_way(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     df = trades(spark, root).withColumn("u", keyed_uniform(KEY))
-    train = df.filter(F.col("u") < 0.6).persist()
+    train = assemble(FEATURES).transform(df.filter(F.col("u") < 0.6)).persist()
     valid = df.filter((F.col("u") >= 0.6) & (F.col("u") < 0.8)).persist()
     test = df.filter(F.col("u") >= 0.8)
     return train, valid, test
@@ -119,7 +121,7 @@ _TRIALS_SCHEMA = "trial_id int, n_trees int, max_depth int, max_features int, lo
 def property_random_trials(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Twenty forest settings drawn at random and their validation MSE."""
     train, valid, _ = _three_way(spark, root)
-    trials = random_trials(_forest_objective(train, valid), FOREST_SPACE, n, seed=42, parallelism=8)
+    trials = random_trials(_forest_objective(train, valid), FOREST_SPACE, n, seed=42, parallelism=4)
     rows = [(t["trial_id"], t["n_trees"], t["max_depth"], t["max_features"], t["loss"], t["status"])
             for t in trials]
     return spark.createDataFrame(rows, _TRIALS_SCHEMA)
@@ -130,7 +132,7 @@ def property_forest_tuning(spark: SparkSession, root: str, max_evals: int = 40)
     on train and its test MSE recorded next to the trial table."""
     train, valid, test = _three_way(spark, root)
     objective = _forest_objective(train, valid)
-    trials = mark_best(adaptive_search(objective, FOREST_SPACE, max_evals, seed=42, parallelism=8))
+    trials = mark_best(adaptive_search(objective, FOREST_SPACE, max_evals, seed=42, parallelism=4))
     best = next(t for t in trials if t["is_best"])
     test_mse = _forest_objective(train, test)(best)
     out = work_dir(spark, "property_forest_tuning")

@@ -26,23 +26,28 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def last_commit(spark: SparkSession, root: str) -> tuple[int, int] | None:
-    """(batch number, last merged seq) of the newest complete merge, if any."""
+    """(batch number, last merged seq) of the newest complete merge, from the marker names."""
     fs, p = _hadoop_fs(spark, f"{root}/progress")
     if not fs.exists(p):
         return None
-    done = [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("batch=")]
-    if not done:
-        return None
-    newest = max(int(n.split("=")[1]) for n in done)
-    seq = spark.read.json(f"{root}/progress/batch={newest}").first()["last_seq"]
-    return newest, int(seq)
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()  # batch=<n>.seq=<last seq>
+        if name.startswith("batch=") and ".seq=" in name:
+            number, seq = name[len("batch="):].split(".seq=")
+            done.append((int(number), int(seq)))
+    return max(done) if done else None
+
+
+def _state_path(root: str, number: int) -> str:
+    return f"{root}/state/batch={number}"
 
 
 def read_state(spark: SparkSession, root: str, with_positions: bool = False) -> DataFrame | None:
     commit = last_commit(spark, root)
     if commit is None:
         return None
-    df = spark.read.parquet(f"{root}/state/batch={commit[0]}")
+    df = spark.read.parquet(_state_path(root, commit[0]))
     return df if with_positions else df.select(*STATE_COLUMNS)
 
 
@@ -54,18 +59,19 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     top = new.agg(F.max("seq")).first()[0]
     if top is None:
         new.unpersist()
-        return read_state(spark, root) if commit else spark.createDataFrame([], current_versions(
-            batch, True).schema).select(*STATE_COLUMNS)
+        if commit:
+            return spark.read.parquet(_state_path(root, number)).select(*STATE_COLUMNS)
+        return spark.createDataFrame([], current_versions(batch, True).schema).select(*STATE_COLUMNS)
     events = new
     if commit:
-        events = state_as_events(read_state(spark, root, True)).unionByName(new)
-    state = current_versions(events, positions=True)
+        events = state_as_events(spark.read.parquet(_state_path(root, number))).unionByName(new)
     target = number + 1
-    state.write.mode("overwrite").parquet(f"{root}/state/batch={target}")
-    spark.createDataFrame([(target, int(top))], "batch int, last_seq long").coalesce(1).write.mode(
-        "overwrite").json(f"{root}/progress/batch={target}")
+    current_versions(events, positions=True).write.mode("overwrite").parquet(_state_path(root, target))
+    # The marker is the commit point: an empty folder whose name carries the merged seq.
+    fs, marker = _hadoop_fs(spark, f"{root}/progress/batch={target}.seq={int(top)}")
+    fs.mkdirs(marker)
     new.unpersist()
-    return read_state(spark, root)
+    return spark.read.parquet(_state_path(root, target)).select(*STATE_COLUMNS)
 
 
 def merge_in_batches(spark: SparkSession, root: str, log: DataFrame, n_batches: int = 10) -> DataFrame:

@@ -110,3 +110,31 @@ def test_model_threshold_curve(spark, small):
     assert rows[-1]["tp"] == sum(labels) and rows[-1]["fp"] == len(labels) - sum(labels)
     assert all(a["tp"] <= b["tp"] and a["fp"] <= b["fp"] for a, b in zip(rows, rows[1:]))
     assert rows[-1]["recall"] == 1.0 and rows[-1]["fpr"] == 1.0
+
+
+def test_stump_matches_brute_force(spark):
+    from tessera.operators.stumps import bin_features, candidate_thresholds, fit_stump
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 3))
+    y = (x[:, 1] + 0.3 * rng.normal(size=400) > 0.2).astype(float)
+    w = rng.uniform(0.5, 2.0, size=400)
+    df = spark.createDataFrame([(float(a), float(b), float(c), float(l), float(v))
+                                for (a, b, c), l, v in zip(x, y, w)], "a double, b double, c double, label double, w double")
+    feats = ["a", "b", "c"]
+    th = candidate_thresholds(df, feats)
+    stump, err = fit_stump(bin_features(df, feats, th), feats, th, F.col("w"))
+
+    def gini(mask):
+        out = 0.0
+        for m in (mask, ~mask):
+            tot = w[m].sum()
+            if tot > 0:
+                p = w[m & (y == 1)].sum() / tot
+                out += tot * 2 * p * (1 - p)
+        return out
+
+    best = min((gini(x[:, i] < t), f, t) for i, f in enumerate(feats) for t in th[f])
+    assert stump.feature == best[1] and stump.threshold == best[2]
+    pred = np.where(x[:, feats.index(stump.feature)] < stump.threshold, stump.left, stump.right)
+    assert np.isclose(err, w[pred != y].sum() / w.sum())
