@@ -97,10 +97,11 @@ def undersample(df: DataFrame, label: str, key: str, ratio: float = 1.0, seed: i
 def time_split(df: DataFrame, col: str, start: str, cut: str, end: str,
                names: Sequence[str] = ("train", "validation")) -> DataFrame:
     """Add ``split``: the first name for ``[start, cut)``, the second for ``[cut, end]``; other rows dropped."""
-    day = F.to_date(F.col(col))
-    s, c, e = (F.to_date(F.lit(x)) for x in (start, cut, end))
-    part = F.when((day >= s) & (day < c), names[0]).when((day >= c) & (day <= e), names[1])
-    return df.withColumn("split", part).filter(F.col("split").isNotNull())
+    day = F.col(col) if dict(df.dtypes)[col] == "date" else F.to_date(F.col(col))
+    s, c, e = (F.lit(x).cast("date") for x in (start, cut, end))
+    part = F.when(day < c, names[0]).otherwise(names[1])
+    # The range filter comes first so it reaches the Parquet scan.
+    return df.filter((day >= s) & (day <= e)).withColumn("split", part)
 
 
 def content_key(df: DataFrame, name: str = "row_key") -> DataFrame:

@@ -35,10 +35,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tesse
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Raises when the session names none: writing jobs must not fall back to a
-    folder that only one machine can see.
+    On a cluster it must be set (``spark.checkpoint.dir``): writing jobs never
+    fall back to a folder that only one machine can see.  A local-mode session
+    without one (all executors on this machine) gets a fresh temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"

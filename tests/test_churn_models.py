@@ -138,3 +138,22 @@ def test_stump_matches_brute_force(spark):
     assert stump.feature == best[1] and stump.threshold == best[2]
     pred = np.where(x[:, feats.index(stump.feature)] < stump.threshold, stump.left, stump.right)
     assert np.isclose(err, w[pred != y].sum() / w.sum())
+
+
+def test_generic_adaboost_with_mllib_trees(spark):
+    from tessera.operators.ensembles import adaboost, boosted_vote
+    from tessera.operators.features import assemble
+    from tessera.operators.models import decision_tree
+
+    rng = np.random.default_rng(9)
+    # made-up two-feature data whose class needs more than one split
+    x = rng.uniform(-1, 1, size=(600, 2))
+    y = ((x[:, 0] > 0.1) ^ (x[:, 1] > -0.2)).astype(float)
+    df = spark.createDataFrame([(i, float(a), float(b), float(c)) for i, ((a, b), c) in enumerate(zip(x, y))],
+                               "id long, a double, b double, label double")
+    df = assemble(["a", "b"]).transform(df)
+    members, history = adaboost(df, lambda: decision_tree(max_depth=2, seed=1), rounds=8)
+    assert history and all(0 < h[1] < 0.5 for h in history if h[3] == "ok")
+    pred = boosted_vote(members, df).select("label", "prediction").collect()
+    acc = np.mean([r["label"] == r["prediction"] for r in pred])
+    assert acc > 0.8
