@@ -24,7 +24,7 @@ from tessera.operators.features import assemble
 
 # Split statistics a forest task may hold at once.  Deep forests need more passes per
 # level with a smaller buffer, but several concurrent fits stay within a modest heap.
-FOREST_TASK_MB = 64
+FOREST_TASK_MB = 128
 
 
 def linear_regression(features: str = "features", label: str = "label", max_iter: int = 10,

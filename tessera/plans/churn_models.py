@@ -295,7 +295,7 @@ def churn_feature_elimination(spark: SparkSession, root: str, folds: int = 5) ->
     coefficient is dropped, scoring F1 on the held-out fold at every size.
     The size with the best mean F1 is chosen, and elimination on all training
     customers decides which features are kept.  Fits of different folds run
-    concurrently.
+    concurrently; each ranking fit stops after 50 optimiser iterations.
     """
     train, _, features = _prepared(spark, root)
     train = assign_folds(train, KEY, folds, stratify="label", salt="fold").persist()
@@ -305,7 +305,7 @@ def churn_feature_elimination(spark: SparkSession, root: str, folds: int = 5) ->
         remaining, order, scores = list(features), [], {}
         while remaining:
             assembled = assemble(remaining, "rfe_features", "skip")
-            model = logistic_regression("rfe_features", max_iter=100).fit(assembled.transform(fit_df))
+            model = logistic_regression("rfe_features", max_iter=50).fit(assembled.transform(fit_df))
             if score_df is not None:
                 pred = model.transform(assembled.transform(score_df))
                 scores[len(remaining)] = classification_scores(pred, "label", "prediction").first()["f1"]
