@@ -98,3 +98,36 @@ def linear_prediction(features: Sequence[str], coefficients, intercept: float) -
     for name, coef in zip(features, coefficients):
         expr = expr + F.lit(float(coef)) * F.col(name)
     return expr
+
+
+def fit_linear_per_group(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str,
+                         alpha: float = 0.0) -> DataFrame:
+    """Least-squares coefficients for every group, computed where the groups live.
+
+    One grouped aggregate produces each group's means and co-moments; each
+    group's small system is then solved by a pandas function over that table
+    (``mapInPandas``), so neither the rows of a large group nor the list of
+    groups passes through one task or the driver.  Returns the keys, ``n``,
+    ``intercept`` and one ``coef_<feature>`` column per feature.
+    """
+    import pandas as pd
+
+    d = len(features)
+    moments = moment_sums(df.dropna(subset=[*features, label]), features, label, by=keys)
+    kinds = dict(moments.dtypes)
+    schema = ", ".join([f"`{k}` {kinds[k]}" for k in keys] + ["n long", "intercept double"]
+                       + [f"`coef_{c}` double" for c in features])
+
+    def solve(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                if row["n"] <= d:
+                    coefs, intercept = [float("nan")] * d, float("nan")
+                else:
+                    intercept, b = Moments.from_row(row, d).solve(alpha)
+                    coefs = [float(x) for x in b]
+                out.append([row[k] for k in keys] + [int(row["n"]), intercept] + coefs)
+            yield pd.DataFrame(out, columns=[*keys, "n", "intercept", *[f"coef_{c}" for c in features]])
+
+    return moments.mapInPandas(solve, schema)

@@ -127,3 +127,22 @@ def mark_best(trials: Sequence[dict]) -> list[dict]:
     """Flag the trial with the lowest loss (ties to the lowest trial_id)."""
     best = min(trials, key=lambda t: (t["loss"], t["trial_id"]))["trial_id"]
     return [{**t, "is_best": t["trial_id"] == best} for t in trials]
+
+
+def cross_validate(df, pipeline, score, fold_col: str = "fold", k: int = 5,
+                   parallelism: int = 4) -> list[tuple[int, float, int]]:
+    """Refit ``pipeline`` on each fold's complement and score the fold.
+
+    ``score(predictions) -> (value, n_rows)`` evaluates one fold's predictions.
+    Every stage (scalers, indexers, imputers) is refitted inside each fold, so
+    no statistic of a held-out fold leaks into its model.  Returns
+    ``(fold, value, n_rows)`` per fold.
+    """
+    from pyspark.sql import functions as F
+
+    def one(f: int):
+        model = pipeline.fit(df.filter(F.col(fold_col) != f))
+        value, n = score(model.transform(df.filter(F.col(fold_col) == f)))
+        return f, float(value), int(n)
+
+    return run_all([lambda f=f: one(f) for f in range(k)], parallelism)
