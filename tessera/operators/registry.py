@@ -66,7 +66,11 @@ def current_versions(log: DataFrame, positions: bool = False) -> DataFrame:
     """
     log = log.dropDuplicates(["seq"]).select(
         "seq", "name", "version", "action", "stage", "description", "run_id")
-    kills = _effective_model_deletes(log).groupBy("name").agg(F.max("kill_seq").alias("kill_seq"))
+    model_deletes = log.filter((F.col("action") == "delete") & F.col("version").isNull())
+    if model_deletes.isEmpty():
+        kills = log.sparkSession.createDataFrame([], "name string, kill_seq long")
+    else:
+        kills = _effective_model_deletes(log).groupBy("name").agg(F.max("kill_seq").alias("kill_seq"))
     versions = log.filter(F.col("version").isNotNull())
     lives = versions.groupBy("name", "version").agg(
         F.max(F.when(F.col("action") == "register", F.struct("seq", "run_id"))).alias("__reg"),
