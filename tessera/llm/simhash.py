@@ -172,6 +172,7 @@ def near_duplicates(documents: DataFrame, width: int = 3) -> DataFrame:
 def keep_first_of_each(documents: DataFrame, width: int = 3) -> DataFrame:
     """The documents whose id is the smallest of their component; repeats of an id stay once."""
     found = near_duplicates(documents.select("doc_id", "text"), width)
-    firsts = found.select(F.col("component_id").alias("first_id")).distinct()
-    kept = documents.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    same = F.xxhash64("doc_id").alias("_id")
+    firsts = found.select(F.xxhash64("component_id").alias("_id")).distinct()
+    kept = documents.select("*", same).join(firsts, "_id", "left_semi")
+    return kept.dropDuplicates(["_id"]).select(*documents.columns)
