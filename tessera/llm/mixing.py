@@ -22,7 +22,7 @@ from tessera.llm.tables import stored
 WORDS = r"[^\x20\x09-\x0D]+"
 #: A document is taken at most so many times.
 MOST = 3
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 FAN_IN = 256
 
 
