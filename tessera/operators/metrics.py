@@ -76,12 +76,15 @@ def classification_scores(df: DataFrame, label: str, pred: str, positive: float
 
 def classification_report(df: DataFrame, label: str, pred: str,
                           class_names: Mapping[float, str]) -> DataFrame:
-    """Per-class precision, recall, F1 and support, then accuracy, macro and weighted rows."""
+    """Per-class precision, recall, F1 and support, then accuracy, macro and weighted rows.
+
+    Every class of ``class_names`` has a row, with zeros if nobody is in it.
+    """
     classes = per_class_counts(confusion_counts(df, label, pred))
-    names = F.create_map(*[x for k, v in class_names.items() for x in (F.lit(float(k)), F.lit(v))])
-    per_class = classes.filter(F.col("support") > 0).select(
-        names[F.col("cls").cast("double")].alias("row"), "precision", "recall", "f1",
-        F.col("support").cast("long").alias("support"), "tp")
+    named = df.sparkSession.createDataFrame([(float(k), v) for k, v in class_names.items()], "__cls double, row string")
+    per_class = named.join(classes, F.col("__cls") == F.col("cls").cast("double"), "left").fillna(
+        0, ["precision", "recall", "f1", "support", "tp"]).select(
+        "row", "precision", "recall", "f1", F.col("support").cast("long").alias("support"), "tp")
     totals = per_class.agg(
         F.sum("support").alias("n"), F.sum("tp").alias("tp"),
         F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),

@@ -92,9 +92,11 @@ def current_versions(log: DataFrame, positions: bool = False) -> DataFrame:
         "name", "version", F.col("__stage.stage").alias("stage"),
         F.col("__desc.description").alias("description"), "run_id", "last_seq", "reg_seq",
         F.col("__stage.seq").alias("stage_seq"), F.col("__desc.seq").alias("desc_seq"))
-    top = state.groupBy("name", "stage").agg(F.max("version").alias("__top"))
+    top = state.groupBy(F.col("name").alias("__name"), F.col("stage").alias("__stage")).agg(
+        F.max("version").alias("__top"))
     extra = ["reg_seq", "stage_seq", "desc_seq"] if positions else []
-    return (state.join(top, ["name", "stage"])
+    same = (F.col("name") == F.col("__name")) & F.col("stage").eqNullSafe(F.col("__stage"))
+    return (state.join(top, same)
             .withColumn("is_latest_in_stage", F.col("version") == F.col("__top"))
             .select("name", "version", "stage", "description", "run_id", "last_seq",
                     "is_latest_in_stage", *extra))

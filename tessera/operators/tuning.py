@@ -94,12 +94,18 @@ def _propose(space: dict, history: list[dict], rng: np.random.Generator, gamma:
             score = np.log(gw[draws] / gw.sum()) - np.log(bw[draws] / bw.sum())
             proposal[name] = opts[int(draws[int(np.argmax(score))])]
             continue
-        low, high = float(dist.low), float(dist.high)
+        logs = isinstance(dist, LogNormal)
+        if logs:
+            g, b = np.log(g), np.log(b)
+            low, high = dist.mu - 4 * dist.sigma, dist.mu + 4 * dist.sigma
+        else:
+            low, high = float(dist.low), float(dist.high)
         bw_ = max((high - low) / max(1.0, len(g)) ** 0.5 / 2.0, (high - low) * 1e-3)
         centres = rng.choice(g, size=candidates)
         draws = np.clip(rng.normal(centres, bw_), low, high)
         scores = [_parzen_logpdf(x, g, low, high) - _parzen_logpdf(x, b, low, high) for x in draws]
-        proposal[name] = dist.quantise(float(draws[int(np.argmax(scores))]))
+        best = float(draws[int(np.argmax(scores))])
+        proposal[name] = dist.quantise(math.exp(best) if logs else best)
     return proposal
 
 

@@ -167,7 +167,7 @@ def churn_svm_rbf(spark: SparkSession, root: str, components: int = 256) -> Data
     n_train = train_s.count()
     rff = RandomFourierFeatures(inputCol="std_features", outputCol="rff", gamma=gamma,
                                 components=components, numInputs=len(features), seed=42)
-    svm = linear_svm("rff", "label", c=1.0, n_train=n_train, max_iter=50)
+    svm = linear_svm("rff", "label", c=1.0, n_train=n_train, max_iter=200)
     # The optimiser passes over the mapped rows every iteration: map them once.
     mapped = rff.transform(train_s).select("rff", "label").persist()
     model = PipelineModel(stages=[rff, svm.fit(mapped)])
@@ -295,17 +295,17 @@ def churn_feature_elimination(spark: SparkSession, root: str, folds: int = 5) ->
     coefficient is dropped, scoring F1 on the held-out fold at every size.
     The size with the best mean F1 is chosen, and elimination on all training
     customers decides which features are kept.  Fits of different folds run
-    concurrently; each ranking fit stops after 50 optimiser iterations.
+    concurrently; each ranking fit takes up to 100 optimiser iterations.
     """
     train, _, features = _prepared(spark, root)
     train = assign_folds(train, KEY, folds, stratify="label", salt="fold").persist()
-    stds = train.agg(*[F.stddev_samp(c).alias(c) for c in features]).first()
 
     def eliminate(fit_df: DataFrame, score_df: DataFrame | None):
+        stds = fit_df.agg(*[F.stddev_samp(c).alias(c) for c in features]).first()
         remaining, order, scores = list(features), [], {}
         while remaining:
             assembled = assemble(remaining, "rfe_features", "skip")
-            model = logistic_regression("rfe_features", max_iter=50).fit(assembled.transform(fit_df))
+            model = logistic_regression("rfe_features", max_iter=100).fit(assembled.transform(fit_df))
             if score_df is not None:
                 pred = model.transform(assembled.transform(score_df))
                 scores[len(remaining)] = classification_scores(pred, "label", "prediction").first()["f1"]

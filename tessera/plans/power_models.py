@@ -8,7 +8,6 @@ list) rather than a pandas fit inside one task.  Year filters are expressed as
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,7 +29,8 @@ FEATURES = ("Global_active_power", "Global_reactive_power", "Global_intensity",
 
 def in_year(col: str, year: int) -> F.Column:
     """``col`` within calendar year ``year`` (a range predicate the scan can use)."""
-    return (F.col(col) >= F.lit(dt.datetime(year, 1, 1))) & (F.col(col) < F.lit(dt.datetime(year + 1, 1, 1)))
+    start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
+    return (F.col(col) >= start) & (F.col(col) < end)
 
 
 def complete(features) -> F.Column:
@@ -39,9 +39,12 @@ def complete(features) -> F.Column:
 
 def fit_per_year(df: DataFrame, store: RunStore, experiment: str = "voltage_per_year",
                  parallelism: int = 4) -> DataFrame:
-    """Fit and record one boosted-tree model per year; returns the (Year, run_id) lookup."""
-    years = sorted(r[0] for r in df.select(F.year("Datetime").alias("y")).distinct().collect()
-                   if r[0] is not None)
+    """Fit and record one boosted-tree model per year; returns the (Year, run_id) lookup.
+
+    A year without a labelled, complete reading gets no model.
+    """
+    usable = df.withColumn("Year", F.year("Datetime")).filter(complete((*FEATURES, LABEL)))
+    years = sorted(r[0] for r in usable.select("Year").distinct().collect())
 
     def fit(year: int) -> tuple[int, str]:
         rows = (df.filter(in_year("Datetime", year)).withColumn("Year", F.lit(year))
@@ -73,9 +76,10 @@ def score_with_models(df: DataFrame, models: dict[int, tuple[str, PipelineModel]
     parts = []
     for year, (run_id, model) in models.items():
         year_rows = with_year.filter(in_year("Datetime", year))
-        scored = model.transform(year_rows.filter(complete(FEATURES))).drop("features")
-        missing = year_rows.filter(~complete(FEATURES)).withColumn("prediction", F.lit(None).cast("double"))
-        parts += [scored.withColumn("run_id", F.lit(run_id)), missing.withColumn("run_id", F.lit(run_id))]
+        model.stages[0].setHandleInvalid("keep")
+        scored = model.transform(year_rows).drop("features")
+        parts.append(scored.withColumn("prediction", F.when(complete(FEATURES), F.col("prediction")))
+                     .withColumn("run_id", F.lit(run_id)))
     orphans = with_year.filter(F.col("Year").isNull() | ~F.col("Year").isin(*models.keys())).withColumns(
         {"prediction": F.lit(None).cast("double"), "run_id": F.lit(None).cast("string")})
     out = reduce(DataFrame.unionByName, parts, orphans)

@@ -22,6 +22,7 @@ from tessera.operators.models import forest_regressor
 from tessera.operators.network import NetworkRegressor
 from tessera.operators.parallel import run_all
 from tessera.operators.tracking import RunStore, new_run_id
+from tessera.plans.power_models import complete
 from tessera.plans.wind import WEATHER, wind_days
 from tessera.session import work_dir
 from tessera.sources import load
@@ -32,15 +33,19 @@ LABEL = "power"
 
 def forecast_by_stage(days: DataFrame, store: RunStore, name: str, stages, as_of: str,
                       window: int = 5) -> DataFrame:
-    """Per farm, stage and day within ``as_of +- window``: predicted and actual power."""
+    """Per farm, stage and day within ``as_of +- window``: predicted and actual power.
+
+    Days that lack a weather value stay, without a prediction.
+    """
     as_of_date = dt.date.fromisoformat(as_of)
     lo, hi = as_of_date - dt.timedelta(days=window), as_of_date + dt.timedelta(days=window)
     near = days.filter(F.col("day").between(F.lit(lo), F.lit(hi)))
     parts = []
     for stage in stages:
         model = PipelineModel.load(store.model_for(name, stage=stage))
+        model.stages[0].setHandleInvalid("keep")
         scored = model.transform(near).withColumn("stage", F.lit(stage))
-        parts.append(scored.select("farm_id", "day", "stage", F.col("prediction").alias("predicted"),
+        parts.append(scored.select("farm_id", "day", "stage", F.when(complete(WEATHER), F.col("prediction")).alias("predicted"),
                                    F.when(F.col("day") <= F.lit(as_of_date), F.col(LABEL)).alias("actual")))
     out = parts[0]
     for p in parts[1:]:
@@ -51,9 +56,7 @@ def forecast_by_stage(days: DataFrame, store: RunStore, name: str, stages, as_of
 def wind_power_registry_forecast(spark: SparkSession, root: str, as_of: str = "2019-06-25") -> DataFrame:
     """Train two versions, register them in Production and Staging, forecast per stage."""
     days = distinct_by_key(wind_days(spark, root), ["farm_id", "day"])
-    usable = days
-    for c in (*WEATHER, LABEL):
-        usable = usable.filter(F.col(c).isNotNull() & ~F.isnan(c))
+    usable = days.filter(complete((*WEATHER, LABEL)))
     train = date_slice(usable, "day", "2014-01-01", "2018-01-01").persist()
     valid = date_slice(usable, "day", "2018-01-01", "2019-01-01").persist()
     store = RunStore(spark, work_dir(spark, "wind_power_registry_forecast"))

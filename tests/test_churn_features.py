@@ -62,9 +62,15 @@ def test_clean_stage_round_trip(spark, small, tmp_path):
 
 
 @pytest.mark.parametrize("q", [0.1, 0.5, 0.9])
-def test_exact_quantile_small_collect(spark, q):
+def test_exact_quantile(spark, q):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(size=5000), np.full(300, 1.5)])
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     k = int(np.ceil(q * len(values)))
-    assert exact_quantile(df, "x", q, max_collect=200) == np.sort(values)[k - 1]
+    assert exact_quantile(df, "x", q) == np.sort(values)[k - 1]
+
+
+def test_median_between_two_common_values(spark):
+    df = spark.range(20_000).selectExpr("cast(40 + id % 2 as double) AS x")
+    assert exact_quantile(df, "x", 0.5) == 40
+    assert exact_quantile(df.limit(0), "x", 0.5) is None

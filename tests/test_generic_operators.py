@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from tessera.operators.features import assemble
 from tessera.operators.linear import fit_linear_per_group
-from tessera.operators.metrics import regression_scores
+from tessera.operators.metrics import classification_report, regression_scores
 from tessera.operators.models import linear_regression
 from tessera.operators.split import assign_folds
-from tessera.operators.tuning import cross_validate
+from tessera.operators.tuning import LogNormal, adaptive_search, cross_validate
 from tessera.plans import property as pr
+from tessera.plans.power_models import in_year
 
 
 def test_cross_validate_equals_single_pass_moments(spark, small):
@@ -41,3 +42,23 @@ def test_linear_per_group_matches_numpy(spark, small):
         assert got[year]["n"] == len(sel)
         assert np.allclose([got[year]["intercept"], got[year][f"coef_{feats[0]}"], got[year][f"coef_{feats[1]}"]],
                            sol, rtol=1e-6, atol=1e-8)
+
+
+def test_report_has_a_row_for_an_empty_class(spark):
+    rows = spark.createDataFrame([(0.0, 0.0), (0.0, 0.0)], "label double, prediction double")
+    report = {r["row"]: r for r in classification_report(rows, "label", "prediction", {0.0: "no", 1.0: "yes"}).collect()}
+    assert (report["yes"]["support"], report["yes"]["f1"], report["macro avg"]["f1"]) == (0, 0, 0.5)
+
+
+def test_adaptive_search_over_log_normal_values():
+    trials = adaptive_search(lambda s: abs(s["c"] - 2), {"c": LogNormal(0.0, 1.0)}, max_evals=40)
+    assert all(t["c"] > 0 for t in trials) and min(t["loss"] for t in trials[10:]) < 0.3
+
+
+def test_years_do_not_depend_on_the_session_time_zone(spark):
+    rows = spark.sql("SELECT timestamp_ntz'2019-12-31 23:30:00' AS t UNION ALL SELECT timestamp_ntz'2020-01-01 00:30:00'")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [rows.filter(in_year("t", y)).count() for y in (2019, 2020)] == [1, 1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -17,6 +17,24 @@ def test_taxi_stream_ingest_counts(spark, small):
     assert out.drop("pickup_ts", "pickup_date").exceptAll(valid).count() == 0
 
 
+def test_folder_tables_stream_like_files(spark, small, tmp_path):
+    for name in ("taxi_trips", "power_readings"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    one, many = (streams.taxi_stream_ingest(spark, root) for root in (small, str(tmp_path)))
+    assert one.count() == many.count() and one.exceptAll(many).count() == 0
+    folder, glob = streams.table_files(spark, str(tmp_path), "power_readings")
+    assert folder.endswith("power_readings.parquet") and glob is None
+
+
+def test_registry_merge_at_every_boundary(spark, odd, tmp_path):
+    log = spark.read.parquet(f"{odd}/registry_log.parquet")
+    want = rows_of(registry_current_versions(spark, odd))
+    for cut in (r[0] for r in log.select("seq").distinct().orderBy("seq").collect()[48:54:2]):
+        root = str(tmp_path / f"cut{cut}")
+        merge_batch(spark, root, log.filter(f"seq <= {cut}"))
+        assert rows_of(merge_batch(spark, root, log)) == want
+
+
 def test_taxi_ingest_restart(spark, small, tmp_path):
     src = spark.read.parquet(f"{small}/taxi_trips.parquet")
     folder = tmp_path / "incoming"

@@ -62,4 +62,7 @@ def test_wind_registry_forecast(spark, small):
     import datetime as dt
 
     assert all(r["actual"] is None for r in out if r["day"] > dt.date(2019, 6, 25))
-    assert all(r["predicted"] is not None for r in out)
+    near = wind_registry.wind_days(spark, small).filter("day BETWEEN '2019-06-20' AND '2019-06-30'").dropDuplicates(["farm_id", "day"])
+    known = {(r["farm_id"], r["day"]): all(r[c] is not None for c in wind_registry.WEATHER) for r in near.collect()}
+    assert len(out) == 2 * len(known)
+    assert all((r["predicted"] is not None) == known[r["farm_id"], r["day"]] for r in out)
