@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
+import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -31,18 +35,24 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*(F.when(fits(rule), rule) for rule in ordered), F.lit(None).cast("string"))
 
 
+@F.pandas_udf("double")
+def entropy(names: pd.Series) -> pd.Series:
+    """Bits per character by the characters' shares in each name; equal names are counted once."""
+    def bits(name: str) -> float:
+        return sum(n / len(name) * math.log2(len(name) / n) for n in Counter(name).values())
+
+    return names.map({name: bits(name) for name in names.unique()}).astype(float)
+
+
 def lexical_features(frame: DataFrame) -> tuple[DataFrame, list[str]]:
     """Numbers that describe the spelling of ``url``, ``host`` and ``path``."""
     url = F.coalesce(F.col("url"), F.lit(""))
     count = lambda text, pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    letters = F.filter(F.split("host", ""), lambda c: c != "")
-    share = lambda c: F.size(F.filter(letters, lambda x: x == c)) / F.size(letters)
-    entropy = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c)))
     values = {
         "length": F.length(url), "host_length": F.length("host"), "depth": count(F.col("path"), "/[^/]"),
         "labels": count(F.col("host"), r"[^.]+"), "digits": count(url, "[0-9]") / F.greatest(F.length(url), F.lit(1)),
         "host_digits": count(F.col("host"), "[0-9]"), "hyphens": count(F.col("host"), "-"),
-        "parameters": count(url, "[?&][^?&#]"), "entropy": entropy,
+        "parameters": count(url, "[?&][^?&#]"), "entropy": entropy("host"),
         "longest_label": F.array_max(F.transform(F.split("host", r"\."), F.length)),
     }
     return frame.withColumns({f"f_{k}": v.cast("double") for k, v in values.items()}), [f"f_{k}" for k in values]
