@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 #: Words in host names that mark unwanted sites: gambling, adult content, medicine offers, ads, spam.
 UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "poker", "spam", "viagra", "xxx")
@@ -35,7 +36,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*(F.when(fits(rule), rule) for rule in ordered), F.lit(None).cast("string"))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def entropy(names: pd.Series) -> pd.Series:
     """Bits per character by the characters' shares in each name; equal names are counted once."""
     def bits(name: str) -> float:
