@@ -67,12 +67,17 @@ def as_array(col: str) -> Column:
 
 
 def impute_fills(train: DataFrame, cols: Sequence[str], strategy: str = "mean") -> dict[str, float | None]:
-    """Training fills per column: the mean, or the exact lower median, of non-null values."""
+    """Training fills per column: the mean, the exact lower median, or the mode (smallest on ties)
+    of the values that are neither null nor NaN."""
     if strategy == "mean":
         row = train.agg(*[F.avg(F.when(~F.isnan(c), F.col(c))).alias(c) for c in cols]).first()
         return {c: row[c] for c in cols}
     if strategy == "median":
         return {c: exact_quantile(train, c, 0.5) for c in cols}
+    if strategy == "mode":
+        tops = {c: train.where(F.col(c).isNotNull() & ~F.isnan(c)).groupBy(c).count()
+                .orderBy(F.desc("count"), c).first() for c in cols}
+        return {c: None if top is None else float(top[0]) for c, top in tops.items()}
     raise ValueError(f"unknown strategy {strategy!r}")
 
 

@@ -35,10 +35,17 @@ def linear_regression(features: str = "features", label: str = "label", max_iter
 
 
 def logistic_regression(features: str = "features", label: str = "label", max_iter: int = 100,
-                        reg: float = 0.0, weight: str | None = None) -> LogisticRegression:
-    """Binary or multinomial logistic regression; unpenalised unless ``reg`` > 0."""
+                        reg: float = 0.0, weight: str | None = None, c: float | None = None,
+                        n_train: int = 1) -> LogisticRegression:
+    """Binary or multinomial logistic regression; unpenalised unless ``reg`` > 0 or ``c`` is given.
+
+    With ``c`` the sum of log losses over the ``n_train`` training rows plus half the squared
+    weights over ``c`` is minimised, on the features as they are.
+    """
     lr = LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter, regParam=reg,
                             elasticNetParam=0.0)
+    if c is not None:
+        lr.setRegParam(1.0 / (c * max(n_train, 1))).setStandardization(False)
     if weight:
         lr.setWeightCol(weight)
     return lr
@@ -98,10 +105,3 @@ def kmeans(features: str = "features", k: int = 7, seed: int = 42, max_iter: int
 def fit_pipeline(train: DataFrame, features: Sequence[str], learner, extra_stages=()) -> PipelineModel:
     """Assemble (rows with a missing feature are skipped) and fit ``learner`` on ``train``."""
     return Pipeline(stages=[*extra_stages, assemble(features), learner]).fit(train)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition a frame that has fewer partitions than the cluster has cores (a single
-    large file read as one split), so iterative fits use every core; otherwise unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

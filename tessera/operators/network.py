@@ -4,8 +4,10 @@ Each synchronisation round, every partition starts from the shared weights
 and runs ``sync_every`` epochs of mini-batch Adam on its own rows
 (``mapInPandas``); the driver averages the returned weights by row count
 (local SGD with periodic parameter averaging).  One Spark job per round; the
-weights are a few thousand numbers.  Inputs and the label are standardised
-with training statistics inside the model.  Scoring is a vectorised pandas UDF.
+weights are a few thousand numbers.  A partition holds a bounded number of rows
+whatever the table's size.  Inputs and the label are standardised with training
+statistics inside the model.  Rows flagged for validation only measure the loss
+after each epoch.  Scoring is a vectorised pandas UDF.
 """
 
 from __future__ import annotations
@@ -35,13 +37,14 @@ def _forward(p: dict, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return h, (h @ p["w2"] + p["b2"])[:, 0]
 
 
-def _local_epochs(p: dict, x: np.ndarray, y: np.ndarray, epochs: int, batch: int, lr: float,
-                  seed: int) -> tuple[dict, float]:
+def _local_epochs(p: dict, x: np.ndarray, y: np.ndarray, epochs: int, batch: int, lr: float, seed: int,
+                  check_x: np.ndarray, check_y: np.ndarray) -> tuple[dict, list[float], list[float]]:
+    """Weights after ``epochs``, and per epoch the squared errors summed over training and checked rows."""
     rng = np.random.default_rng(seed)
     p = {k: v.copy() for k, v in p.items()}
     m = {k: np.zeros_like(v) for k, v in p.items()}
     v2 = {k: np.zeros_like(v) for k, v in p.items()}
-    t, last_loss = 0, 0.0
+    t, losses, checks = 0, [], []
     for _ in range(epochs):
         order = rng.permutation(len(x))
         total = 0.0
@@ -62,8 +65,9 @@ def _local_epochs(p: dict, x: np.ndarray, y: np.ndarray, epochs: int, batch: int
                 v2[k] = 0.999 * v2[k] + 0.001 * grads[k] ** 2
                 mh, vh = m[k] / (1 - 0.9 ** t), v2[k] / (1 - 0.999 ** t)
                 p[k] -= lr * mh / (np.sqrt(vh) + 1e-8)
-        last_loss = total / max(1, len(x))
-    return p, last_loss
+        losses.append(total)
+        checks.append(float(np.sum((_forward(p, check_x)[1] - check_y) ** 2)))
+    return p, losses, checks
 
 
 def _pack(p: dict) -> list[float]:
@@ -93,37 +97,44 @@ class NetworkRegressor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     syncEvery = Param(Params._dummy(), "syncEvery", "epochs between averaging", TypeConverters.toInt)
     learningRate = Param(Params._dummy(), "learningRate", "Adam step", TypeConverters.toFloat)
     seed = Param(Params._dummy(), "seed", "seed", TypeConverters.toInt)
+    validationCol = Param(Params._dummy(), "validationCol", "true for rows that only measure the loss",
+                          TypeConverters.toString)
+    rowsPerTask = Param(Params._dummy(), "rowsPerTask", "rows that one task trains on, about", TypeConverters.toInt)
 
     @keyword_only
     def __init__(self, featuresCol="features", labelCol="label", predictionCol="prediction", hidden=100,
-                 epochs=100, batchSize=64, syncEvery=10, learningRate=0.001, seed=42):
+                 epochs=100, batchSize=64, syncEvery=10, learningRate=0.001, seed=42, validationCol=None,
+                 rowsPerTask=50_000):
         super().__init__()
         self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
-                         hidden=100, epochs=100, batchSize=64, syncEvery=10, learningRate=0.001, seed=42)
+                         hidden=100, epochs=100, batchSize=64, syncEvery=10, learningRate=0.001, seed=42,
+                         rowsPerTask=50_000)
         self._set(**self._input_kwargs)
-        self.loss_history: list[float] = []
 
     def _fit(self, dataset: DataFrame) -> "NetworkRegressionModel":
         g = self.getOrDefault
         fcol, lcol = g(self.featuresCol), g(self.labelCol)
-        parallelism = dataset.sparkSession.sparkContext.defaultParallelism
-        data = dataset.select(vector_to_array(F.col(fcol), "float64").alias("x"),
-                              F.col(lcol).cast("double").alias("y")).repartition(parallelism).persist()
-        first = data.first()
+        held = F.col(g(self.validationCol)) if self.isDefined(self.validationCol) else F.lit(False)
+        rows = dataset.select(vector_to_array(F.col(fcol), "float64").alias("x"),
+                              F.col(lcol).cast("double").alias("y"), held.alias("held"))
+        data = rows.repartition(-(-rows.count() // g(self.rowsPerTask)) or 1).persist()
+        training = data.where("not held")
+        first = training.first()
         d = len(first["x"])
-        stats = data.select(F.posexplode("x").alias("i", "v"), "y").groupBy("i").agg(
+        stats = training.select(F.posexplode("x").alias("i", "v"), "y").groupBy("i").agg(
             F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
         mean = np.zeros(d)
         std = np.ones(d)
         for r in stats:
             mean[r["i"]] = r["m"]
             std[r["i"]] = r["s"] if r["s"] else 1.0
-        ystats = data.agg(F.avg("y").alias("m"), F.stddev_pop("y").alias("s")).first()
+        ystats = training.agg(F.avg("y").alias("m"), F.stddev_pop("y").alias("s")).first()
         ym, ys = float(ystats["m"]), float(ystats["s"] or 1.0)
         params = _init(d, g(self.hidden), g(self.seed))
         hidden, batch, lr = g(self.hidden), g(self.batchSize), g(self.learningRate)
         rounds = max(1, -(-g(self.epochs) // g(self.syncEvery)))
-        self.loss_history = []
+        losses: list[float] = []
+        checks: list[float] = []
         for r in range(rounds):
             epochs = min(g(self.syncEvery), g(self.epochs) - r * g(self.syncEvery))
             shared = _pack(params)
@@ -138,19 +149,24 @@ class NetworkRegressor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
                     return
                 x = (np.vstack(pdf["x"].to_numpy()) - mean) / std
                 y = (pdf["y"].to_numpy(dtype=float) - ym) / ys
-                p, loss = _local_epochs(_unpack(shared, d, hidden), x, y, epochs, batch, lr,
-                                        seed + int(len(pdf)))
-                yield pd.DataFrame({"w": [_pack(p)], "n": [len(pdf)], "loss": [loss]})
-
-            parts = data.mapInPandas(train_partition, "w array<double>, n long, loss double").collect()
-            total = sum(p["n"] for p in parts)
+                held = pdf["held"].to_numpy(dtype=bool)
+                p, loss, check = _local_epochs(_unpack(shared, d, hidden), x[~held], y[~held], epochs, batch, lr,
+                                               seed + len(pdf), x[held], y[held])
+                yield pd.DataFrame({"w": [_pack(p)], "n": [int((~held).sum())], "loss": [loss],
+                                    "n_held": [int(held.sum())], "checked": [check]})
+
+            parts = data.mapInPandas(
+                train_partition, "w array<double>, n long, loss array<double>, n_held long, checked array<double>").collect()
+            total, n_held = sum(p["n"] for p in parts), sum(p["n_held"] for p in parts)
             flat = sum(np.asarray(p["w"]) * p["n"] for p in parts) / total
             params = _unpack(flat, d, hidden)
-            self.loss_history.append(float(sum(p["loss"] * p["n"] for p in parts) / total) * ys * ys)
+            losses += (np.sum([p["loss"] for p in parts], axis=0) / total * ys * ys).tolist()
+            if n_held:
+                checks += (np.sum([p["checked"] for p in parts], axis=0) / n_held * ys * ys).tolist()
         data.unpersist()
         model = NetworkRegressionModel(
             weights=json.dumps({"params": _pack(params), "d": d, "hidden": hidden, "mean": mean.tolist(),
-                                "std": std.tolist(), "ym": ym, "ys": ys, "loss": self.loss_history}))
+                                "std": std.tolist(), "ym": ym, "ys": ys, "loss": losses, "checked": checks}))
         return self._copyValues(model)
 
 
@@ -175,9 +191,16 @@ class NetworkRegressionModel(Model, DefaultParamsReadable, DefaultParamsWritable
         self._set(**self._input_kwargs)
 
     def loss_history(self) -> list[float]:
-        """Mean squared training error after each averaging round."""
+        """Mean squared training error during each epoch."""
         return json.loads(self.getOrDefault(self.weights)).get("loss", [])
 
+    def validation_history(self) -> list[float]:
+        """Mean squared error on the validation rows after each epoch; empty without such rows.
+
+        Between two averagings every task measures its own weights on its own rows.
+        """
+        return json.loads(self.getOrDefault(self.weights)).get("checked", [])
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         w = json.loads(self.getOrDefault(self.weights))
         p = _unpack(w["params"], w["d"], w["hidden"])

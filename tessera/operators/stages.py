@@ -93,3 +93,18 @@ class ConstantFill(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         v = self.getOrDefault(self.value)
         return dataset.withColumns({c: F.coalesce(F.col(c), F.lit(v))
                                     for c in self.getOrDefault(self.inputCols)})
+
+
+class DeriveColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Add columns computed by the caller's own SQL expressions, which are saved with the stage."""
+
+    expressions = Param(Params._dummy(), "expressions", "JSON map column -> SQL expression", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, expressions=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        named = json.loads(self.getOrDefault(self.expressions))
+        return dataset.withColumns({name: F.expr(expression) for name, expression in named.items()})

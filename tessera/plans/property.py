@@ -3,6 +3,8 @@ cross-validated least squares, and a saved and reloaded price regression."""
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from tessera.operators.linear import Moments, fit_least_squares, linear_predicti
 from tessera.operators.metrics import regression_scores
 from tessera.operators.models import fit_pipeline, linear_regression
 from tessera.operators.split import assign_folds
+from tessera.operators.stages import DeriveColumns
 from tessera.operators.stats import f_regression
 from tessera.session import work_dir
 from tessera.sources import load
@@ -101,6 +104,28 @@ def property_price_regression(spark: SparkSession, root: str) -> DataFrame:
         "split", F.col("n").alias("n_rows"), "rmse", "r2")
 
 
+def property_derived_features(spark: SparkSession, root: str, expressions: dict[str, str] | None = None) -> DataFrame:
+    """Test errors of the price model on the stored columns, and with columns from given SQL expressions.
+
+    The expressions are a stage of the model, so a reloaded copy computes them itself.
+    """
+    named = expressions or {"log_distance": "ln(x3_station_distance)", "age_squared": "x2_house_age * x2_house_age"}
+    derive = DeriveColumns(expressions=json.dumps(named))
+    usable = derive.transform(trades(spark, root))
+    for c in (*FEATURES, *named):
+        usable = usable.where(F.abs(F.col(c).cast("double")) < float("inf"))
+    df = usable.drop(*named).withColumn("u", keyed_uniform(KEY)).persist()
+    parts = []
+    for variant, added in (("stored", []), ("derived", list(named))):
+        model = fit_pipeline(df.where("u < 0.7"), [*FEATURES, *added], linear_regression("features", LABEL), [derive])
+        path = work_dir(spark, "property_derived_features") + "/model"
+        model.write().save(path)
+        scored = PipelineModel.load(path).transform(df.where("u >= 0.7"))
+        parts.append(regression_scores(scored, LABEL, "prediction").select(
+            F.lit(variant).alias("variant"), F.col("n").alias("n_test"), "rmse", "r2"))
+    return parts[0].unionByName(parts[1])
+
+
 def price_predictions(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Predictions of a fitted price pipeline (used to compare saved and unsaved models)."""
     return model.transform(df).select(KEY, "prediction")

@@ -69,7 +69,7 @@ def wine_nested_run_comparison(spark: SparkSession, root: str) -> DataFrame:
     """A forest and a logistic model recorded as child runs of one parent; test accuracy each."""
     df = load(spark, root, "wine_samples").withColumn("good", threshold_label("quality", 7))
     features = [c for c in df.columns if c not in ("quality", "good")]
-    df = exact_split(content_key(df, "row_key"), "row_key", 0.25, seed=42, salt="shuffle")
+    df = exact_split(content_key(df, "row_key"), "row_key", 0.2, seed=42, salt="shuffle")
     train, test = df.filter(F.col("split") == "train").persist(), df.filter(F.col("split") == "test")
     store = RunStore(spark, work_dir(spark, "wine_nested_run_comparison"))
     parent = new_run_id()

@@ -20,7 +20,7 @@ def test_wine_nested_runs(spark, small):
     assert len({r["parent_run_id"] for r in rows}) == 1
     assert len({r["run_id"] for r in rows}) == 2
     n = spark.read.parquet(f"{small}/wine_samples.parquet").count()
-    assert all(r["n_test"] == int(np.ceil(0.25 * n)) for r in rows)
+    assert all(r["n_test"] == int(np.ceil(0.2 * n)) for r in rows)
     good = spark.read.parquet(f"{small}/wine_samples.parquet").filter("quality >= 7").count() / n
     assert all(r["accuracy"] > max(good, 1 - good) - 0.02 for r in rows)
 
