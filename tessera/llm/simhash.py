@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -151,6 +151,16 @@ def near_links(prints: DataFrame) -> DataFrame:
     return sort.select("key", "fingerprint").mapInArrow(_scan, "a long, b long").distinct()
 
 
+def _linked(documents: DataFrame, width: int, order: Column) -> tuple[DataFrame, DataFrame]:
+    """Documents with ``fingerprint`` for ``text``, and each fingerprint's ``root`` and least ``order``."""
+    marked = stored(per_text(documents, "text", "fingerprint long", lambda t: [fingerprints(t, width).view(np.int64)]),
+                    "simhash")
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min(order).alias("least")), "simhash")
+    roots = connected_components(near_links(distinct), "simhash")
+    grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return marked, stored(grouped.withColumn("root", F.coalesce("root", "fingerprint")), "simhash")
+
+
 def near_duplicates(documents: DataFrame, width: int = 3) -> DataFrame:
     """Add ``fingerprint`` (long) and ``component_id`` to documents; ``text`` is dropped.
 
@@ -159,20 +169,18 @@ def near_duplicates(documents: DataFrame, width: int = 3) -> DataFrame:
     word, null ones among them, have fingerprint zero and are linked like any other.  Null ids
     are never a component's id unless it has no other.
     """
-    marked = stored(per_text(documents, "text", "fingerprint long", lambda t: [fingerprints(t, width).view(np.int64)]),
-                    "simhash")
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "simhash")
-    roots = connected_components(near_links(distinct), "simhash")
-    grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = stored(grouped.withColumn("root", F.coalesce("root", "fingerprint")), "simhash")
-    named = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    marked, grouped = _linked(documents, width, F.col("doc_id"))
+    named = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     return marked.join(grouped.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
 
 
 def keep_first_of_each(documents: DataFrame, width: int = 3) -> DataFrame:
-    """The documents whose id is the smallest of their component; repeats of an id stay once."""
-    found = near_duplicates(documents.select("doc_id", "text"), width)
-    same = F.xxhash64("doc_id").alias("_id")
-    firsts = found.select(F.xxhash64("component_id").alias("_id")).distinct()
-    kept = documents.select("*", same).join(firsts, "_id", "left_semi")
-    return kept.dropDuplicates(["_id"]).select(*documents.columns)
+    """One document of each component: that of the smallest id, null ids last.
+
+    Ids may be missing or shared by different texts; rows equal in id and text count as one.
+    """
+    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    _, grouped = _linked(keyed.select("doc_id", "text", "_key"), width, order)
+    firsts = grouped.groupBy("root").agg(F.min("least").alias("least")).select("least._key")
+    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*documents.columns)
