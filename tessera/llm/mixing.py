@@ -1,10 +1,10 @@
 """Mixing sources to target weights by pivotal dependent rounding.
 
 Each document should be taken ``target / source size`` times.  The whole part is certain; the
-fractions are rounded together, so that each source's words still add up.  Documents of a source
-go from large to small: one is rounded at random by its probability, and the words that this adds
-or takes are moved from or to the documents after it.  Groups of bounded size do this apart and
-leave their last document open; a tree of further groups settles those.
+fractions are rounded in pairs that trade words, so that each source's words still add up and every
+document keeps its own probability.  Groups of bounded size do this apart and leave one document
+open at most; a tree of further groups settles those.  The last one of a source is rounded alone, so
+a source misses its target by less than its largest document.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import stored
@@ -50,20 +50,29 @@ def share_out(sizes: dict[str | None, int], weights: Iterable[int] = (1, 2, 3))
 
 
 def settle(group: pd.DataFrame) -> pd.DataFrame:
-    """Round all ``part`` values to 0 or 1 but the last; ``part * words`` keeps its sum."""
-    group = group.sort_values(["words", "chance", "row_key"], ascending=[False, True, True], kind="stable")
+    """Round all ``part`` values to 0 or 1 but one at most; ``part * words`` keeps its sum.
+
+    Two open documents at a time trade words, in the direction that chance picks, until one of them
+    is at 0 or 1.  The directions' odds leave the expected part of both as it was.
+    """
+    group = group.sort_values(["words", "row_key"], ascending=[False, True])
     parts, words = group["part"].tolist(), group["words"].tolist()
-    carry = 0.0
+    held = 0
     for i, chance in enumerate(group["chance"].tolist()):
-        part = parts[i] + carry / words[i]
-        if i == len(parts) - 1:
-            parts[i] = part
-            break
-        parts[i] = float(chance < part)
-        carry = (part - parts[i]) * words[i]
-    done = np.ones(len(group), bool)
-    done[-1:] = False
-    return group.assign(part=parts, done=done)
+        if i == 0:
+            continue
+        if parts[held] in (0.0, 1.0):
+            held = i
+            continue
+        p, q, v, w = parts[held], parts[i], words[held], words[i]
+        up, down = min((1 - p) * v, q * w), min(p * v, (1 - q) * w)
+        if chance * (up + down) < down:
+            parts[held], parts[i] = (1.0 if up == (1 - p) * v else p + up / v), (0.0 if up == q * w else q - up / w)
+        else:
+            parts[held], parts[i] = (0.0 if down == p * v else p - down / v), (1.0 if down == (1 - q) * w else q + down / w)
+        if parts[held] in (0.0, 1.0):
+            held = i
+    return group.assign(part=parts, done=[p in (0.0, 1.0) for p in parts])
 
 
 def copies_per_document(documents: DataFrame, weights: Iterable[int] = (1, 2, 3)) -> DataFrame:
@@ -89,21 +98,24 @@ def copies_per_document(documents: DataFrame, weights: Iterable[int] = (1, 2, 3)
              .withColumn("rate", F.when(F.col("size") > 0, F.expr("target / source_size")).otherwise(0.0))
              .withColumn("part", F.expr("rate - floor(rate)")))
 
+    def chance(draw: int) -> Column:
+        return F.expr(f"pmod(xxhash64(row_key, {draw}), 1048576) / 1048576D")
+
     open_ = rated.where("part > 0").select(
         "row_key", "source", F.expr("size * rows").alias("words"), "part",
-        F.expr("pmod(xxhash64(row_key, 1), groups)").alias("place"),
-        F.expr("pmod(xxhash64(row_key, 2), 1048576) / 1048576D").alias("chance"))
+        F.expr("pmod(xxhash64(row_key, 1), groups)").alias("place"), chance(2).alias("chance"))
     schema = "row_key long, source string, words long, part double, place long, chance double, done boolean"
     settled = []
     most = max((math.ceil(r["n"] / GROUP_ROWS) for r in sources), default=1)
     while True:
         level = stored(open_.groupBy("source", "place").applyInPandas(settle, schema), "mix-level")
         settled.append(level.where("done"))
-        open_ = level.where("not done").drop("done").withColumn("place", F.expr(f"place div {FAN_IN}"))
+        open_ = level.where("not done").drop("done").withColumns(
+            {"place": F.expr(f"place div {FAN_IN}"), "chance": chance(2 + len(settled))})
         if most <= 1:
             break
         most = math.ceil(most / FAN_IN)
-    rounded = open_.select("row_key", (F.col("part") >= 0.5).cast("long").alias("more"))
+    rounded = open_.select("row_key", (F.col("chance") < F.col("part")).cast("long").alias("more"))
     for level in settled:
         rounded = rounded.unionByName(level.select("row_key", F.col("part").cast("long").alias("more")))
     return (rated.join(rounded, "row_key", "left")
