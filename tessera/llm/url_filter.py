@@ -65,13 +65,13 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], tre
 
     pages: ``url`` and any other columns, which stay.  labelled: ``url`` and ``unwanted`` (0 or 1).
     rules: ``host/path`` to ``block`` or ``allow``; the longest that fits decides, else the trees do.
-    At most ``max_training_rows`` labelled URLs, those of smallest hash, are learned from.  A URL's
-    suffix counts by the share of unwanted labelled URLs under it.  If the labels have fewer than
+    At most ``max_training_rows`` labelled URLs, those of smallest hash, train the trees.  A URL's
+    suffix counts by the share of unwanted ones among all labelled URLs under it.  If the labels have fewer than
     two classes, URLs without a rule get that class, or ``allow`` without labels.
     """
     host, path = host_and_path("url")
-    known = (labelled.select("url", F.col("unwanted").cast("double").alias("label")).dropna().distinct()
-             .orderBy(F.xxhash64("url"), "url", "label").limit(max_training_rows))
+    every = labelled.select("url", F.col("unwanted").cast("double").alias("label")).dropna().distinct()
+    known = every.orderBy(F.xxhash64("url"), "url", "label").limit(max_training_rows)
     known = known.withColumns({"host": host, "path": path}).cache()
     suffix = F.substring_index("host", ".", -1)
     classes = [r[0] for r in known.select("label").distinct().collect()]
@@ -79,7 +79,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], tre
     if len(classes) < 2:
         scored = pages.withColumn("probability", F.lit(float(classes[0]) if classes else 0.0))
     else:
-        suffixes = F.broadcast(known.groupBy(suffix.alias("suffix")).agg(
+        suffixes = F.broadcast(every.withColumn("host", host).groupBy(suffix.alias("suffix")).agg(
             ((F.sum("label") + 1) / (F.count("*") + 2)).alias("f_suffix"))).cache()
 
         def prepared(frame: DataFrame) -> DataFrame:
