@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -12,37 +13,99 @@ from pyspark.sql.types import StructType
 
 from tessera.llm.texts import WHITE, Texts, blocks, mix, owners
 
-#: Notices that projects put into their files, as their licenses or publishers word them.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+#: Licenses by their SPDX identifiers, with the names that notices use.
+NAMES = {
+    "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "Apache-1.1": "Apache Software License, Version 1.1",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "Artistic-2.0": "Artistic License 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "CC0-1.0": "Creative Commons CC0 1.0 Universal Public Domain Dedication",
+    "EPL-1.0": "Eclipse Public License 1.0",
+    "EPL-2.0": "Eclipse Public License 2.0",
+    "EUPL-1.2": "European Union Public Licence 1.2",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "ISC": "ISC License",
+    "LGPL-2.0": "GNU Library General Public License, version 2",
+    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "MIT": "MIT License",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "Unlicense": "Unlicense",
+    "Zlib": "zlib License",
+}
+CC_PARTS = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+CC_KINDS = ("BY", "BY-NC", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _gnu_header(name: str, version: str) -> str:
+    return ("you can redistribute it and/or modify it under the terms of the "
+            f"{name} as published by the Free Software Foundation, either version {version} of the License, or (at your "
+            "option) any later version")
+
+
+def _notices() -> dict[str, str]:
+    found = {key: f"Licensed under the {name}" for key, name in NAMES.items()}
+    found |= {f"{key}-tag": f"SPDX-License-Identifier: {key}" for key in NAMES}
+    for kind in CC_KINDS:
+        long = "-".join(["Attribution", *(CC_PARTS[part] for part in kind.split("-")[1:])])
+        for version, area in CC_VERSIONS.items():
+            key = f"CC-{kind}-{version}"
+            found |= {key: f"Licensed under CC {kind} {version}", f"{key}-tag": f"SPDX-License-Identifier: {key}",
+                      f"{key}-header": f"This work is licensed under a Creative Commons {long} {version} {area} License"}
+    return found
+
+
+#: Notices that projects put into their files, as their licenses or publishers word them, and the
+#: headings and opening or telling sentences of license texts.
+NOTICES = _notices() | {
+    "AGPL-3.0-header": _gnu_header("GNU Affero General Public License", "3"),
+    "AGPL-3.0-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     "Apache-2.0-header": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at"),
-    "BSD-3-Clause": (
+    "Apache-2.0-title": "Apache License Version 2.0, January 2004",
+    "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met"),
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0-header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version"),
-    "ISC": (
+    "BSD-2-Clause-text": (
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+        "with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""),
+    "BSD-3-Clause-text": (
+        "nor the names of its contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission"),
+    "GPL-2.0-header": _gnu_header("GNU General Public License", "2"),
+    "GPL-2.0-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0-header": "This program is free software: " + _gnu_header("GNU General Public License", "3"),
+    "GPL-3.0-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "ISC-header": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    "MIT": "Released under the MIT License",
+    "LGPL-2.1-header": _gnu_header("GNU Lesser General Public License", "2.1"),
+    "LGPL-2.1-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0-header": _gnu_header("GNU Lesser General Public License", "3"),
+    "LGPL-3.0-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     "MIT-header": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "Unlicense-header": "This is free and unencumbered software released into the public domain",
 }
+#: Words that tell licenses apart; a place is named after a notice only if both hold the same ones in order.
+TELLING = ({part.lower() for key in NAMES for part in re.split("[-.]", key)} - {"clause"}
+           | {w.lower() for pair in CC_PARTS.items() for w in pair} | set("0123456789")
+           | {"affero", "boost", "documentation", "eclipse", "european", "lesser", "library", "mozilla", "noderivs"})
 
 GRAM, WINDOW, BAND = 2, 2, 4
 
 PLAIN = WHITE.copy()
-PLAIN[list(b"\"'(),.:;*#/<>")] = True
+PLAIN[list(b"\"'(),-.:;*#/<>")] = True
 
 
 def normal_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -101,7 +164,7 @@ def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None, m
 
     documents: ``text`` and any other columns, which stay.  notices: license name to notice text.
     coverage is the share of the notice's words matched in order; ``start`` and ``stop`` are byte
-    offsets in the UTF-8 text.  Where findings overlap, the one with most matched words stays
+    offsets in the UTF-8 text.  Versions and other words that tell licenses apart must agree.  Where findings overlap, the one with most matched words stays
     (then higher coverage, then the first name).  Null and empty texts have none.
     """
     spark = documents.sparkSession
@@ -112,13 +175,15 @@ def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None, m
         places, grams = winnow(words, np.array([0, len(words)]))
         for place, gram in zip(places.tolist(), grams.tolist(), strict=True):
             index[gram].append((number, place))
-    shared = spark.sparkContext.broadcast((templates, dict(index), np.array(sorted(index), np.uint64)))
+    telling = normal_words(next(blocks(pa.array([" ".join(sorted(TELLING))]))))[0]
+    marks = [t[np.isin(t, telling)] for t in templates]
+    shared = spark.sparkContext.broadcast((templates, dict(index), np.array(sorted(index), np.uint64), telling, marks))
     rest = [f for f in documents.schema.fields if f.name != "text"]
     schema = StructType([*rest, *StructType.fromDDL("license string, coverage double, start int, stop int").fields])
     columns = schema.names
 
     def find(block: Texts) -> Iterator[tuple[int, str, float, int, int]]:
-        templates, index, keys = shared.value
+        templates, index, keys, telling, marks = shared.value
         words, starts, ends, firsts = normal_words(block)
         places, grams = winnow(words, firsts)
         hits = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, grams), len(keys) - 1)] == grams)
@@ -133,7 +198,10 @@ def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None, m
             for number, shift in candidates:
                 matched, first, last = align(templates[number], words[low:high], shift - low)
                 coverage = matched / len(templates[number])
-                if coverage >= min_coverage:
+                if coverage < min_coverage:
+                    continue
+                place = words[low + first:low + last + 1]
+                if np.array_equal(place[np.isin(place, telling)], marks[number]):
                     found.append((-matched, -coverage, names[number], low + first, low + last))
             taken: list[tuple[int, int]] = []
             for _, coverage, name, first, last in sorted(found):
