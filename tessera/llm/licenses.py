@@ -196,6 +196,9 @@ def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None, m
             found = []
             low, high = int(firsts[i]), int(firsts[i + 1])
             for number, shift in candidates:
+                near = words[max(low, shift - BAND):min(high, shift + len(templates[number]) + BAND)]
+                if not np.isin(marks[number], near).all():
+                    continue
                 matched, first, last = align(templates[number], words[low:high], shift - low)
                 coverage = matched / len(templates[number])
                 if coverage < min_coverage:
