@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tessera.llm.tables import stored
 
@@ -44,24 +44,23 @@ def first_centroids(rows: DataFrame, clusters: int, seed: int) -> np.ndarray:
 
 def _tiles(rows: DataFrame, block_rows: int, width: int) -> DataFrame:
     """Blocks of rows, each as one table row per column block; the first one carries the keys."""
-    key = StructType([StructField("key", rows.schema["key"].dataType)])
+    key = StructField("keys", ArrayType(rows.schema["key"].dataType))
+    out = StructType([*StructType.fromDDL("shard int, n int, data binary").fields, key])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), block_rows):
                 part = batch.slice(at, block_rows)
                 values = part.column(1).flatten().to_numpy().reshape(len(part), -1).astype(np.int32)
-                keys = pa.RecordBatch.from_arrays([part.column(0)], key.names).serialize().to_pybytes()
                 columns = range(0, values.shape[1], width)
+                # An empty list of keys for every column block but the first.
+                keys = pa.ListArray.from_arrays([0] + [len(part)] * len(columns), part.column(0))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(range(len(columns)), pa.int32()), pa.array([len(part)] * len(columns), pa.int32()),
-                    pa.array([keys] + [None] * (len(columns) - 1), pa.binary()),
-                    pa.array([values[:, c:c + width].tobytes() for c in columns], pa.binary())],
-                    ["shard", "n", "keys", "data"])
+                    pa.array([values[:, c:c + width].tobytes() for c in columns], pa.binary()), keys], out.names)
 
-    tiles = rows.mapInArrow(cut, "shard int, n int, keys binary, data binary")
     # Column blocks of one block of rows leave their task one after the other.
-    return tiles.withColumn("block", F.monotonically_increasing_id() - F.col("shard"))
+    return rows.mapInArrow(cut, out).withColumn("block", F.monotonically_increasing_id() - F.col("shard"))
 
 
 def _distances(values: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -88,7 +87,7 @@ def _nearest(tiles: RDD, centroids: np.ndarray, width: int, parts: int) -> RDD:
 
 def cluster_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", dimensions: int = 64,
                     clusters: int = 8, rounds: int = 10, seed: int = 3, scale: int = 1024,
-                    width: int = 16, block_rows: int = 4096) -> DataFrame:
+                    width: int = 32, block_rows: int = 4096) -> DataFrame:
     """The cluster of every vector after ``rounds`` rounds of Lloyd's algorithm.
 
     Returns ``key`` under its name, ``cluster``, ``distance`` (squared, to the cluster's centroid),
@@ -111,16 +110,16 @@ def cluster_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     clusters = len(centroids)
 
     table = stored(_tiles(rows, block_rows, width), "lloyd-tiles")
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), table.rdd.getNumPartitions())
     tiles = table.select("block", "shard", "n", "data").rdd.map(
         lambda r: ((r["block"], r["shard"]), np.frombuffer(r["data"], np.int32).reshape(r["n"], -1))
-    ).partitionBy(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    ).partitionBy(int(spark.conf.get("spark.sql.shuffle.partitions"))).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = tiles.getNumPartitions()
     shards = range(-(-dimensions // width))
 
     for _ in range(rounds):
-        nearest = _nearest(tiles, centroids, width, parts)
-        # The vectors stay where they are: only labels are sent to the column blocks.
-        labels = nearest.flatMap(lambda found: [((found[0], s), found[1][0]) for s in shards])
+        # Dealt like the vectors, so that these stay where they are and only labels travel.
+        labels = _nearest(tiles, centroids, width, parts).flatMap(
+            lambda found: [((found[0], s), found[1][0]) for s in shards]).partitionBy(parts)
         sums = dict(tiles.join(labels, parts).map(lambda tile: (tile[0][1], _sums(*tile[1], clusters)))
                     .reduceByKey(np.add, len(shards)).collect())
         counts = sums[0][:, :1]
@@ -128,32 +127,15 @@ def cluster_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         centroids = np.where(counts > 0, moved, centroids)
 
     labelled = stored(spark.createDataFrame(
-        _nearest(tiles, centroids, width, parts).map(lambda b: (b[0], b[1][0].tobytes(), b[1][1].tobytes())),
-        "block long, clusters binary, distances binary"), "lloyd-labels")
+        _nearest(tiles, centroids, width, parts).map(lambda b: (b[0], b[1][0].tolist(), b[1][1].tolist())),
+        "block long, clusters array<int>, distances array<long>"), "lloyd-labels")
     tiles.unpersist()
 
-    def inertia(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, far = (np.frombuffer(b"".join(batch.column(i).to_pylist()), t) for i, t in ((1, np.int32), (2, np.int64)))
-            total = np.zeros(clusters, np.int64)
-            np.add.at(total, found, far)
-            yield pa.RecordBatch.from_arrays([pa.array(range(clusters)), pa.array(total)], ["cluster", "total"])
-
-    totals = labelled.mapInArrow(inertia, "cluster long, total long").groupBy("cluster").agg(F.sum("total")).collect()
-    within = np.zeros(clusters, np.int64)
-    for cluster, total in totals:
-        within[cluster] = total
-    hashes = np.array([hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()], object)
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, found, far in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                with pa.ipc.open_stream(keys) if keys[:4] == b"ARRO" else _message(keys) as part:
-                    column = part
-                found = np.frombuffer(found, np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [column, pa.array(found), pa.array(np.frombuffer(far, np.int64)), pa.array(within[found]),
-                     pa.array(np.full(len(found), within.sum())), pa.array(hashes[found], pa.string())], names.names)
-
-    return table.where("keys is not null").select("block", "keys").join(labelled, "block").select(
-        "keys", "clusters", "distances").mapInArrow(spread, names)
+    hashes = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    found = table.where("shard = 0").select("block", "keys").join(labelled, "block").select(
+        F.inline(F.arrays_zip("keys", "clusters", "distances"))).toDF(key, "cluster", "distance")
+    within = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    totals = {r["cluster"]: r["cluster_inertia"] for r in within.collect()}
+    about = spark.createDataFrame([(c, total, sum(totals.values()), hashes[c]) for c, total in totals.items()],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select(*names.names)
