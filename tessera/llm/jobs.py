@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (
     additive,
+    language_id,
     licenses,
     line_chunks,
     mixing,
     outliers,
+    phrases,
     pieces,
     ppm,
     prefix_forest,
+    sharded_lloyd,
     simhash,
     url_filter,
 )
@@ -89,3 +92,20 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = load(spark, root, "embeddings")
     return prefix_forest.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds of exact k-means with eight clusters."""
+    return sharded_lloyd.cluster_vectors(load(spark, root, "embeddings"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the ids."""
+    held_out = "coalesce(crc32(cast(doc_id as string)) % 4 = 2, false)"
+    found = language_id.identify_languages(load(spark, root, "documents"), held_out)
+    return found.select("doc_id", F.expr(held_out).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most."""
+    return phrases.best_phrases(load(spark, root, "documents"))
