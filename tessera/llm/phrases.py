@@ -3,16 +3,18 @@
 The texts are dealt to shards, which are scanned in turn, over and over.  Single words are counted
 from the first scan on.  A longer phrase is counted from the first scan after both phrases that it
 holds (without its last word, and without its first) have reached the threshold, and until every
-shard was scanned once.  So lengths are counted side by side, and every count that is returned is
-exact.
+shard was scanned once.  So lengths are counted side by side.
 
-Which phrases have reached the threshold, and when, is kept in a table of bytes of fixed size.
-Phrases that share its slots by chance can only make the scans count more phrases than needed.
+These scans count hashes, which are short enough to shuffle for every phrase.  A last scan takes
+the phrases found frequent and counts them by their words, so the counts returned are exact.  Which
+phrases have reached the threshold, and when, is kept in a table of bytes of fixed size.  Phrases
+that share hashes or slots there by chance only make the scans count more phrases than needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import stored
-from tessera.llm.texts import Texts, blocks, mix, owners
+from tessera.llm.texts import Counter, Texts, blocks, mix, owners
 from tessera.session import work_dir
 
 #: Slots of the table of frequent phrases, one byte each, whatever the input.
@@ -30,8 +32,11 @@ SLOTS = 1 << 24
 NEVER = 255
 BLANK = np.isin(np.arange(256), [9, 32])
 STOP = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
-COUNTS = "lang string, phrase string, words int, since int, code long, n long"
+COUNTS = "lang string, phrase string, words int, n long"
 _STEP = np.uint64(0xD1B54A32D192ED03)
+#: The low bits of a code hold the scan from which on its phrase is counted, and its length.
+KIND = 8
+SLOT_BITS = (KIND, 36)
 
 
 def _hashes(strings: pa.Array) -> np.ndarray:
@@ -42,61 +47,69 @@ def _hashes(strings: pa.Array) -> np.ndarray:
 
 def _reached(since: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The scan from which on each phrase counts as frequent."""
-    mask = np.uint64(len(since) - 1)
-    return np.maximum(since[codes & mask], since[(codes >> np.uint64(32)) & mask])
+    one, two = (since[(codes >> np.uint64(by)) & np.uint64(len(since) - 1)] for by in SLOT_BITS)
+    return np.maximum(one, two)
 
 
-def count_phrases(texts: Texts, langs: pa.Array, since: np.ndarray, step: int, shards: int,
-                  longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that scan ``step`` has to count, one batch for each length."""
+@dataclass
+class Phrases:
+    """The different phrases of one length in some texts, all made of frequent shorter ones."""
+
+    codes: np.ndarray
+    counts: np.ndarray
+    begin: np.ndarray
+    reached: np.ndarray
+    lang: np.ndarray
+    words: list[np.ndarray]
+
+
+def count_phrases(texts: Texts, lang: np.ndarray, seeds: np.ndarray, since: np.ndarray, step: int,
+                  longest: int) -> tuple[pa.Array, list[Phrases]]:
+    """The words of the texts, and the phrases of each length that have parts frequent before ``step``."""
     texts = texts.lower()
     stop = STOP[texts.data]
     inside = ~(stop | BLANK[texts.data])
     starts, ends, firsts = texts.pieces(inside)
-    n = len(starts)
-    if not n:
-        return
+    n, out = len(starts), []
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     encoded = pa.StringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(texts.data[inside])).dictionary_encode()
     word, names = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-    langs = langs.dictionary_encode()
     text = owners(firsts)
-    lang = langs.indices.to_numpy().astype(np.int64)[text]
-    piece = np.cumsum(stop)[starts] + text
-    hashes, seed = _hashes(names), _hashes(langs.dictionary)
+    lang, piece, hashes = lang[text], np.cumsum(stop)[starts] + text, _hashes(names)
 
-    at, ids, begin = np.arange(n), lang * len(names) + word, np.zeros(n, np.uint8)
-    base = seed[lang]
+    at, ids, begin, base = np.arange(n), lang * len(names) + word, np.zeros(n, np.uint8), seeds[lang]
     for length in range(1, longest + 1):
+        if not len(at):
+            break
         found, kinds = pd.factorize(ids)
         one = np.zeros(len(kinds), np.int64)
         one[found] = np.arange(len(at))
         place = at[one]
         codes = mix(base[one] * _STEP + hashes[word[place + length - 1]])
-        due = np.flatnonzero(step < begin[one].astype(int) + shards)
-        columns = [names.take(pa.array(word[place[due] + i])) for i in range(length)]
-        yield pa.RecordBatch.from_arrays([
-            langs.dictionary.take(pa.array(lang[place[due]])), pc.binary_join_element_wise(*columns, " "),
-            pa.array(np.full(len(due), length, np.int32)), pa.array(begin[one][due].astype(np.int32)),
-            pa.array(codes[due].view(np.int64)), pa.array(np.bincount(found, minlength=len(kinds))[due])],
-            ["lang", "phrase", "words", "since", "code", "n"])
-        if length == longest:
-            return
+        out.append(Phrases(codes, np.bincount(found), begin[one], _reached(since, codes), lang[place],
+                           [word[place + i] for i in range(length)]))
         # Phrases that are one word longer, where both of their parts are frequent by now.
         reached = np.full(n + 1, NEVER, np.uint8)
-        reached[at] = _reached(since, codes)[found]
+        reached[at] = out[-1].reached[found]
         begin = np.maximum(reached[at], reached[at + 1])
-        longer = np.flatnonzero(begin <= step)
-        longer = longer[at[longer] + length < n]
+        longer = np.flatnonzero((begin <= step) & (at + length < n))
         longer = longer[piece[at[longer]] == piece[at[longer] + length]]
-        if not len(longer):
-            return
         at, begin, base = at[longer], begin[longer], codes[found[longer]]
         ids = found[longer] * len(names) + word[at + length]
+    return names, out
 
 
-def frequent_phrases(documents: DataFrame, threshold: int, longest: int, shards: int) -> tuple[DataFrame, DataFrame]:
-    """(lang, phrase, words, n) of all phrases found ``threshold`` times, and (lang, n) of all words."""
+def _scan(batches: Iterator[pa.RecordBatch], since: np.ndarray, step: int, longest: int) -> Iterator[tuple]:
+    """Languages, words and phrases of each block of texts."""
+    for batch in batches:
+        langs = batch.column(0).dictionary_encode()
+        lang, seeds = langs.indices.to_numpy().astype(np.int64), _hashes(langs.dictionary)
+        for block in blocks(batch.column(1), 8 << 20):
+            yield langs.dictionary, *count_phrases(block, lang[block.first:block.first + len(block)], seeds, since, step, longest)
+
+
+def frequent_phrases(documents: DataFrame, threshold: int, longest: int, shards: int) -> DataFrame:
+    """(lang, phrase, words, n) of all phrases found ``threshold`` times; words = 0: all words of the language."""
     spark = documents.sparkSession
     path = work_dir(spark, "phrase-shards")
     (documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
@@ -105,43 +118,62 @@ def frequent_phrases(documents: DataFrame, threshold: int, longest: int, shards:
     texts = spark.read.schema("lang string, text string, shard int").parquet(path)
 
     since = np.full(SLOTS, NEVER, np.uint8)
-    slot = F.explode(F.array(*(F.shiftrightunsigned("code", by).bitwiseAND(SLOTS - 1) + 1 for by in (0, 32))))
-    counted, done, sizes, step, latest = None, [], None, 0, 0
+    slot = F.explode(F.array(*(F.shiftrightunsigned("code", by).bitwiseAND(SLOTS - 1) + 1 for by in SLOT_BITS)))
+    begun = F.shiftright(F.col("code").bitwiseAND((1 << KIND) - 1), 3)
+    counted, step, latest = None, 0, 0
     while step < latest + shards:
         known = spark.sparkContext.broadcast(since)
 
-        def scan(batches: Iterator[pa.RecordBatch], known=known, step=step) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in blocks(batch.column(1), 8 << 20):
-                    yield from count_phrases(block, batch.column(0).slice(block.first, len(block)), known.value, step,
-                                             shards, longest)
-
-        new = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, COUNTS)
-        counted = stored((new if counted is None else new.unionByName(counted))
-                         .groupBy("lang", "phrase", "words", "since", "code").agg(F.sum("n").alias("n")), "phrase-counts")
+        def count(batches: Iterator[pa.RecordBatch], known=known, step=step) -> Iterator[pa.RecordBatch]:
+            counter = Counter()
+            for _, _, found in _scan(batches, known.value, step, longest):
+                for length, phrases in enumerate(found, 1):
+                    due = step < phrases.begin.astype(int) + shards
+                    kind = phrases.begin[due].astype(np.uint64) * np.uint64(8) + np.uint64(length)
+                    counter.add((phrases.codes[due] >> np.uint64(KIND) << np.uint64(KIND)) | kind, phrases.counts[due])
+                if part := counter.take():
+                    yield pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), pa.array(part[1])], ["code", "n"])
+            if part := counter.take(all_of_them=True):
+                yield pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), pa.array(part[1])], ["code", "n"])
+
+        new = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(count, "code long, n long")
+        counted = stored((new if counted is None else new.unionByName(counted)).groupBy("code").agg(F.sum("n").alias("n")),
+                         "phrase-counts")
         known.destroy()
         step += 1
-        if step == shards:
-            sizes = stored(counted.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n")), "phrase-counts")
-        frequent = counted.where(F.col("n") >= threshold)
-        done.append(frequent.where(F.col("since") + shards == step))
-        counted = counted.where(F.col("since") + shards > step)
-
-        bits = np.zeros(SLOTS // 8, np.uint8)
-        for row in (frequent.where(F.col("words") < longest).select(slot.alias("slot"))
-                    .groupBy(F.bitmap_bucket_number("slot").alias("part"))
-                    .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()):
-            bits[(row["part"] - 1) * 4096:row["part"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-        new_slots = np.unpackbits(bits, bitorder="little").view(bool) & (since == NEVER)
-        if new_slots.any():
-            since[new_slots] = latest = step
-    found = done[0]
-    for more in done[1:]:
-        found = found.unionByName(more)
-    return stored(found.select("lang", "phrase", "words", "n"), "phrases"), sizes
-
-
-def best_phrases(documents: DataFrame, top: int = 2000, threshold: int = 30, longest: int = 4, shards: int = 4,
+        for extend in (True, False):
+            length = F.col("code").bitwiseAND(7)
+            bits = np.zeros(SLOTS // 8, np.uint8)
+            for row in (counted.where((F.col("n") >= threshold) & ((length < longest) == extend)).select(slot.alias("slot"))
+                        .groupBy(F.bitmap_bucket_number("slot").alias("part"))
+                        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()):
+                bits[(row["part"] - 1) * 4096:row["part"] * 4096] = np.frombuffer(row["bits"], np.uint8)
+            new_slots = np.unpackbits(bits, bitorder="little").view(bool) & (since == NEVER)
+            since[new_slots] = step
+            if extend and new_slots.any():
+                latest = step
+        counted = counted.where(begun + shards > step)
+
+    known = spark.sparkContext.broadcast(since)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for langs, words, found in _scan(batches, known.value, NEVER - 1, longest):
+            for length, phrases in enumerate(found, 1):
+                if length == 1:
+                    size = np.bincount(phrases.lang, phrases.counts, len(langs)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([langs, pa.array([""] * len(langs)), pa.array(np.zeros(len(langs), np.int32)),
+                                                      pa.array(size)], ["lang", "phrase", "words", "n"])
+                due = np.flatnonzero(phrases.reached < NEVER)
+                yield pa.RecordBatch.from_arrays([
+                    langs.take(pa.array(phrases.lang[due])),
+                    pc.binary_join_element_wise(*(words.take(pa.array(w[due])) for w in phrases.words), " "),
+                    pa.array(np.full(len(due), length, np.int32)), pa.array(phrases.counts[due])], ["lang", "phrase", "words", "n"])
+
+    return stored(texts.select("lang", "text").mapInArrow(name, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+                  .where((F.col("n") >= threshold) | (F.col("words") == 0)), "phrases")
+
+
+def best_phrases(documents: DataFrame, top: int = 2000, threshold: int = 30, longest: int = 4, shards: int = 2,
                  absorbed: int = 80) -> DataFrame:
     """The ``top`` phrases of each language whose words stand together more than by chance.
 
@@ -156,9 +188,10 @@ def best_phrases(documents: DataFrame, top: int = 2000, threshold: int = 30, lon
     score, then count, then the phrase's bytes.  A null text counts as empty and a null language as
     ``und``.  Repeated rows count each time.  Without texts the result is empty.
     """
-    if shards * (longest + 1) >= NEVER:
-        raise ValueError("too many shards")
-    found, sizes = frequent_phrases(documents, threshold, longest, shards)
+    if shards * longest >= 1 << (KIND - 3) or longest > 7:
+        raise ValueError("too many shards or too long phrases")
+    found = frequent_phrases(documents, threshold, longest, shards)
+    sizes = found.where("words = 0 and n > 0").select("lang", F.col("n"))
     phrases = found.where("words > 1").withColumnRenamed("n", "a")
     first = F.expr("substring_index(phrase, ' ', words - 1)")
     last = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
@@ -183,5 +216,5 @@ def best_phrases(documents: DataFrame, top: int = 2000, threshold: int = 30, lon
     best = lowest.withColumn("part", part).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top)
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
-    return ranked.where(F.col("rank") <= top).join(F.broadcast(sizes), "lang").select(
+    return ranked.where(F.col("rank") <= top).join(sizes, "lang").select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score")

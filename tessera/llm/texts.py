@@ -135,8 +135,11 @@ class Counter:
     def __init__(self, limit: int = 2_000_000):
         self.limit, self.parts, self.held = limit, [], 0
 
-    def add(self, keys: np.ndarray) -> None:
-        self.parts.append(np.unique(keys, return_counts=True))
+    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
+        """Count keys once each, or different ones as often as ``counts`` says."""
+        if not len(keys):
+            return
+        self.parts.append(np.unique(keys, return_counts=True) if counts is None else (keys, counts))
         self.held += len(self.parts[-1][0])
         if self.held > self.limit:
             self._merge()

@@ -64,7 +64,7 @@ def plain_phrases(documents, top, threshold):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("top", "shards"), [(2000, 4), (7, 3)])
+@pytest.mark.parametrize(("top", "shards"), [(2000, 2), (7, 5)])
 def test_phrases_match_plain_counts(spark, top, shards):
     rng = np.random.default_rng(8)
     vocabulary = np.array(["The", "of", "new", "york", "é", "É", "漢字", "a$b", "x1", " ", "end.", "so,", "one\ttwo", "\n"] + [f"w{i}" for i in range(30)])
