@@ -104,7 +104,7 @@ def _scan(batches: Iterator[pa.RecordBatch], since: np.ndarray, step: int, longe
     for batch in batches:
         langs = batch.column(0).dictionary_encode()
         lang, seeds = langs.indices.to_numpy().astype(np.int64), _hashes(langs.dictionary)
-        for block in blocks(batch.column(1), 8 << 20):
+        for block in blocks(batch.column(1)):
             yield langs.dictionary, *count_phrases(block, lang[block.first:block.first + len(block)], seeds, since, step, longest)
 
 
@@ -125,7 +125,7 @@ def frequent_phrases(documents: DataFrame, threshold: int, longest: int, shards:
         known = spark.sparkContext.broadcast(since)
 
         def count(batches: Iterator[pa.RecordBatch], known=known, step=step) -> Iterator[pa.RecordBatch]:
-            counter = Counter()
+            counter = Counter(1_000_000)
             for _, _, found in _scan(batches, known.value, step, longest):
                 for length, phrases in enumerate(found, 1):
                     due = step < phrases.begin.astype(int) + shards
