@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from tessera.llm.tables import stored
 from tessera.llm.texts import Counter, Texts, blocks, mix, owners
-from tessera.session import work_dir
 
 #: Slots of the table of frequent phrases, one byte each, whatever the input.
 SLOTS = 1 << 24
@@ -111,11 +110,8 @@ def _scan(batches: Iterator[pa.RecordBatch], since: np.ndarray, step: int, longe
 def frequent_phrases(documents: DataFrame, threshold: int, longest: int, shards: int) -> DataFrame:
     """(lang, phrase, words, n) of all phrases found ``threshold`` times; words = 0: all words of the language."""
     spark = documents.sparkSession
-    path = work_dir(spark, "phrase-shards")
-    (documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-     .withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int"))
-     .write.partitionBy("shard").parquet(path))
-    texts = spark.read.schema("lang string, text string, shard int").parquet(path)
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    shard = F.pmod(F.xxhash64("text"), F.lit(shards))
 
     since = np.full(SLOTS, NEVER, np.uint8)
     slot = F.explode(F.array(*(F.shiftrightunsigned("code", by).bitwiseAND(SLOTS - 1) + 1 for by in SLOT_BITS)))
@@ -136,7 +132,7 @@ def frequent_phrases(documents: DataFrame, threshold: int, longest: int, shards:
             if part := counter.take(all_of_them=True):
                 yield pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), pa.array(part[1])], ["code", "n"])
 
-        new = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(count, "code long, n long")
+        new = texts.where(shard == step % shards).mapInArrow(count, "code long, n long")
         counted = stored((new if counted is None else new.unionByName(counted)).groupBy("code").agg(F.sum("n").alias("n")),
                          "phrase-counts")
         known.destroy()
@@ -169,7 +165,7 @@ def frequent_phrases(documents: DataFrame, threshold: int, longest: int, shards:
                     pc.binary_join_element_wise(*(words.take(pa.array(w[due])) for w in phrases.words), " "),
                     pa.array(np.full(len(due), length, np.int32)), pa.array(phrases.counts[due])], ["lang", "phrase", "words", "n"])
 
-    return stored(texts.select("lang", "text").mapInArrow(name, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return stored(texts.mapInArrow(name, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
                   .where((F.col("n") >= threshold) | (F.col("words") == 0)), "phrases")
 
 
@@ -177,8 +173,8 @@ def best_phrases(documents: DataFrame, top: int = 2000, threshold: int = 30, lon
                  absorbed: int = 80) -> DataFrame:
     """The ``top`` phrases of each language whose words stand together more than by chance.
 
-    documents: ``text`` and ``lang``; other columns are not read, so their names do not matter.
-    Texts are lower-cased (A-Z) and cut at ``.,;:!?`` and line ends; phrases have 2 to ``longest``
+    documents: ``text`` and ``lang``; other columns are not read, so their names do not matter.  The
+    frame is read once for each scan, so store it first if it is costly to compute.  Texts are lower-cased (A-Z) and cut at ``.,;:!?`` and line ends; phrases have 2 to ``longest``
     words, stay within a piece and occur ``threshold`` times or more.  Cutting a phrase of count
     ``a`` in two parts of counts ``l`` and ``r`` scores floor(2000000 * a / (l + r)); the cut of
     lowest score counts, the first of equal ones.  A phrase goes if a longer one that holds it has
