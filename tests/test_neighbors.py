@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from tessera.operators.neighbors import build_cells, nearest_neighbors
 from tessera.plans import neighbors_jobs as nj
+from tessera.plans.churn import labelled_customers, train_test
 from tests.conftest import data_root
 
 
@@ -56,8 +58,6 @@ def test_knn_impute_brute_force(spark, scale):
 
 
 def test_small_chunks_give_same_answer(spark, small):
-    from tessera.operators.neighbors import nearest_neighbors
-
     df = spark.read.parquet(f"{small}/card_usage.parquet")
     coords = nj.usage_coordinates(df)
     q = df.filter("MINIMUM_PAYMENTS IS NULL")
@@ -67,9 +67,52 @@ def test_small_chunks_give_same_answer(spark, small):
     assert big.exceptAll(tiny).count() == 0 and tiny.exceptAll(big).count() == 0
 
 
-def test_knn_classifier(spark, small):
-    out = nj.churn_knn_classifier(spark, small).collect()
-    assert all(r["n_agree"] >= 3 for r in out)
-    acc = np.mean([r["prediction"] == r["attrition_flag"] for r in out])
-    majority = max(np.mean([r["attrition_flag"] == c for r in out]) for c in {r["attrition_flag"] for r in out})
-    assert acc > majority - 0.05
+def test_all_settings_match_direct_search(spark):
+    rng = np.random.default_rng(3)
+    x = rng.choice([0.0, 1.0, 2.0, 1e6, np.nan], (400, 4), p=[0.3, 0.3, 0.2, 0.1, 0.1]) + rng.integers(0, 3, (400, 1))
+    x[:150] = [1.0, 1.0, 2.0, 0.0]
+    x[399] = np.nan
+    group = [None if i % 11 == 0 else f"g{i % 3}" for i in range(400)]
+    rows = [(i, group[i], *(None if np.isnan(v) and i % 2 else float(v) for v in x[i])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, g string, a double, b double, c double, d double")
+    want = set()
+    for q in range(0, 400, 7):
+        found = []
+        for i in range(400):
+            shared = ~np.isnan(x[q]) & ~np.isnan(x[i])
+            if i != q and group[i] == group[q] and shared.any():
+                found.append((np.sqrt(4 / shared.sum() * ((x[q] - x[i])[shared]**2).sum()), i))
+        want |= {(q, i, rank) for rank, (_, i) in enumerate(sorted(found)[:6], 1)}
+    for pivots, chunk in ((None, 20_000), (9, 30), (1, 7)):
+        found = nearest_neighbors(df.where("id % 7 = 0"), df, "id", ["a", "b", "c", "d"], 6, ["g"], pivots=pivots,
+                                  donor_chunk=chunk, query_chunk=chunk)
+        assert {(r.query_key, r.neighbor_key, r["rank"]) for r in found.collect()} == want
+    assert nearest_neighbors(df, df.limit(0), "id", ["a"], 3).collect() == []
+    assert nearest_neighbors(df.limit(0), df, "id", ["a"], 3, carry=["g"]).collect() == []
+
+
+def test_far_cells_are_skipped(spark):
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 20, (2000, 1)) * 1000 + rng.random((2000, 3))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "_key long, _x array<double>")
+    placed, cells = build_cells(df, [], 3, 40)
+    assert placed.count() == 2000 and cells.sizes.sum() == 2000
+    group, limit = np.zeros(2000), np.full(2000, 2.0)
+    searched = cells.first(x, group, limit, 5) | cells.rest(x, group, limit, 5)
+    assert searched.any(axis=1).all() and searched.mean() < 0.15
+    distances = np.sqrt(((x[:50, None] - x[None])**2).sum(2))
+    place = {c: i for i, c in enumerate(cells.ids)}
+    cell_of = np.array([place[r["_cell"]] for r in placed.orderBy("_key").collect()])
+    assert (cells.bounds(x[:50], group[:50])[:, cell_of] <= distances).all()
+
+
+def test_knn_classifier_matches_direct_search(spark, small):
+    out = {r["clientnum"]: r for r in nj.churn_knn_classifier(spark, small).collect()}
+    df, features = labelled_customers(spark, small)
+    train, test = (part.select("clientnum", "attrition_flag", *features).toPandas().sort_values("clientnum") for part in train_test(df))
+    known, asked = train[features].to_numpy(float), test[features].to_numpy(float)
+    assert len(out) == len(test)
+    for key, q in zip(test["clientnum"], asked, strict=True):
+        nearest = np.argsort(((known - q)**2).sum(1), kind="stable")[:5]
+        top = train["attrition_flag"].iloc[nearest].value_counts()
+        assert (out[key]["prediction"], out[key]["n_agree"]) == (top.index[0], top.iloc[0])
