@@ -21,6 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.column_groups import ColumnGroups
 from tessera.operators.ensembles import (
     bagged_probability,
     bagging,
@@ -38,6 +39,7 @@ from tessera.operators.models import (
     logistic_regression,
 )
 from tessera.operators.parallel import run_all
+from tessera.operators.stages import ConstantFill
 from tessera.operators.stumps import samme, stump_vote
 from tessera.operators.split import assign_folds
 from tessera.plans.churn import (
@@ -123,18 +125,22 @@ def churn_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_forest_pipeline(numeric: list[str]) -> Pipeline:
-    """Impute numbers (training mean), fill and index categories, one-hot encode, assemble,
-    scale to unit variance, then a 20-tree forest.  Unseen categories encode as all zeros."""
-    filled = [f"{c}_f" for c in CATEGORY_COLUMNS]
-    from tessera.operators.stages import ConstantFill
-
+    """Numbers get their training mean, categories are filled, indexed and one-hot encoded; all are
+    scaled to unit variance for a 20-tree forest.  Unseen categories encode as all zeros."""
+    indexed = [f"{c}_f" for c in CATEGORY_COLUMNS]
+    prepared = ColumnGroups(
+        chains={
+            "numbers": [Imputer(inputCols=numeric, outputCols=[f"{c}_imp" for c in numeric], strategy="mean")],
+            "categories": [
+                ConstantFill(inputCols=list(CATEGORY_COLUMNS), value="missing"),
+                StringIndexer(inputCols=list(CATEGORY_COLUMNS), outputCols=indexed, handleInvalid="keep",
+                              stringOrderType="frequencyDesc"),
+                one_hot(indexed, suffix="_vec", drop_last=True, invalid="keep")],
+        },
+        outputs={"numbers": [f"{c}_imp" for c in numeric], "categories": [f"{c}_vec" for c in indexed]},
+        outputCol="raw_features")
     return Pipeline(stages=[
-        ConstantFill(inputCols=list(CATEGORY_COLUMNS), value="missing"),
-        Imputer(inputCols=numeric, outputCols=[f"{c}_imp" for c in numeric], strategy="mean"),
-        StringIndexer(inputCols=list(CATEGORY_COLUMNS), outputCols=filled, handleInvalid="keep",
-                      stringOrderType="frequencyDesc"),
-        one_hot(filled, suffix="_vec", drop_last=True, invalid="keep"),
-        assemble([f"{c}_imp" for c in numeric] + [f"{c}_vec" for c in filled], "raw_features", "keep"),
+        prepared,
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True),
         forest_classifier(trees=20, max_depth=5, seed=42),
     ])

@@ -1,101 +1,71 @@
 """One voltage model per calendar year of meter readings, recorded and used for scoring.
 
-A year of readings from few meters is a very large group, so each year's model
-is a distributed boosted-tree fit over that year's rows (the years are a short
-list) rather than a pandas fit inside one task.  Year filters are expressed as
-``Datetime`` ranges, so they are pushed into the Parquet scan.
+All years are fitted in the same passes, and every reading finds its own year's model in one scan:
+a year of readings from few meters is a very large group, which no single task has to hold.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.features import assemble
+from tessera.operators.grouped import fit_per_group, known, score_per_group
 from tessera.operators.metrics import regression_scores
-from tessera.operators.models import boosted_regressor
-from tessera.operators.parallel import run_all
 from tessera.operators.tracking import RunStore, new_run_id
 from tessera.plans.power import readings
-from tessera.session import work_dir
+from tessera.session import cut_lineage, work_dir
 
 LABEL = "Voltage"
 FEATURES = ("Global_active_power", "Global_reactive_power", "Global_intensity",
             "Sub_metering_1", "Sub_metering_2", "Sub_metering_3", "Year")
-
-
-def in_year(col: str, year: int) -> F.Column:
-    """``col`` within calendar year ``year`` (a range predicate the scan can use)."""
-    start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
-    return (F.col(col) >= start) & (F.col(col) < end)
+SETTINGS = {"rounds": 300, "rate": 0.2, "bins": 32}
 
 
 def complete(features) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() & ~F.isnan(c) for c in features])
 
 
-def fit_per_year(df: DataFrame, store: RunStore, experiment: str = "voltage_per_year",
-                 parallelism: int = 4) -> DataFrame:
-    """Fit and record one boosted-tree model per year; returns the (Year, run_id) lookup.
+def with_year(df: DataFrame) -> DataFrame:
+    """Readings with the calendar year of ``Datetime``, which has no time zone."""
+    return df.withColumn("Year", F.year("Datetime").cast("int"))
 
-    A year without a labelled, complete reading gets no model.
-    """
-    usable = df.withColumn("Year", F.year("Datetime")).filter(complete((*FEATURES, LABEL)))
-    years = sorted(r[0] for r in usable.select("Year").distinct().collect())
-
-    def fit(year: int) -> tuple[int, str]:
-        rows = (df.filter(in_year("Datetime", year)).withColumn("Year", F.lit(year))
-                .filter(F.col(LABEL).isNotNull() & ~F.isnan(LABEL)))
-        run_id = new_run_id()
-        model = Pipeline(stages=[assemble(FEATURES, "features", "skip"),
-                                 boosted_regressor(label=LABEL, rounds=20, max_depth=5, seed=42)]).fit(rows)
-        fit_rows = rows.filter(complete(FEATURES))
-        row = regression_scores(model.transform(fit_rows), LABEL, "prediction").first()
-        store.log_params(run_id, {"year": year, "rounds": 20, "max_depth": 5})
-        store.log_metrics(run_id, {"rmse": row["rmse"], "mse": row["mse"], "r2": row["r2"]})
-        model.write().save(store.model_path(run_id))
-        store.finish_run(run_id, experiment, f"year {year}", None, "FINISHED", store.model_path(run_id))
-        return year, run_id
-
-    lookup = run_all([lambda y=y: fit(y) for y in years], parallelism)
-    return df.sparkSession.createDataFrame(lookup, "Year int, run_id string")
-
-
-def load_year_models(lookup: DataFrame, store: RunStore) -> dict[int, tuple[str, PipelineModel]]:
-    """Each year's run id and loaded model (the lookup has one small row per year)."""
-    return {r["Year"]: (r["run_id"], PipelineModel.load(store.model_path(r["run_id"])))
-            for r in lookup.collect()}
-
-
-def score_with_models(df: DataFrame, models: dict[int, tuple[str, PipelineModel]]) -> DataFrame:
-    """Every reading with its year's run id and prediction (null without complete features)."""
-    with_year = df.withColumn("Year", F.year("Datetime").cast("int"))
-    parts = []
-    for year, (run_id, model) in models.items():
-        year_rows = with_year.filter(in_year("Datetime", year))
-        model.stages[0].setHandleInvalid("keep")
-        scored = model.transform(year_rows).drop("features")
-        parts.append(scored.withColumn("prediction", F.when(complete(FEATURES), F.col("prediction")))
-                     .withColumn("run_id", F.lit(run_id)))
-    orphans = with_year.filter(F.col("Year").isNull() | ~F.col("Year").isin(*models.keys())).withColumns(
-        {"prediction": F.lit(None).cast("double"), "run_id": F.lit(None).cast("string")})
-    out = reduce(DataFrame.unionByName, parts, orphans)
-    return out.withColumnRenamed("prediction", "Prediction")
 
+def fit_per_year(df: DataFrame, store: RunStore, experiment: str = "voltage_per_year") -> DataFrame:
+    """Fit and record boosted trees for every year; returns the (Year, run_id) lookup.
 
-def score_per_year(df: DataFrame, lookup: DataFrame, store: RunStore) -> DataFrame:
-    """``score_with_models`` with the models named by a (Year, run_id) lookup."""
-    return score_with_models(df, load_year_models(lookup, store))
+    A year without a labelled, complete reading gets no model.  Each run's model is a table in its
+    own folder below ``store``'s models.
+    """
+    spark, rows = df.sparkSession, with_year(df)
+    models = cut_lineage(fit_per_group(rows, ["Year"], FEATURES, LABEL, "trees", **SETTINGS))
+    runs = {r["Year"]: new_run_id() for r in models.select("Year").orderBy("Year").collect()}
+    lookup = spark.createDataFrame(list(runs.items()), "Year int, run_id string")
+    models.join(F.broadcast(lookup), "Year").write.partitionBy("run_id").parquet(store.path("models"))
+    trained = score_per_group(rows.where(known([*FEATURES, LABEL])), models, ["Year"], FEATURES)
+    for row in regression_scores(trained, LABEL, "prediction", by=["Year"]).collect():
+        run_id = runs[row["Year"]]
+        store.log_params(run_id, {"year": row["Year"], **SETTINGS})
+        store.log_metrics(run_id, {name: row[name] for name in ("rmse", "mse", "r2")})
+        store.finish_run(run_id, experiment, f"year {row['Year']}", None, "FINISHED", f"{store.path('models')}/run_id={run_id}")
+    return lookup
+
+
+def load_year_models(lookup: DataFrame, store: RunStore) -> DataFrame:
+    """The saved model of every year in a (Year, run_id) lookup."""
+    return lookup.join(lookup.sparkSession.read.parquet(store.path("models")).drop("Year"), "run_id")
+
+
+def score_with_models(df: DataFrame, models: DataFrame) -> DataFrame:
+    """Every reading with its year's run id and prediction (null without complete features)."""
+    return score_per_group(with_year(df), models, ["Year"], FEATURES, "Prediction", carry=["run_id"])
 
 
 def power_models_per_year(spark: SparkSession, root: str) -> DataFrame:
-    """Readings scored by their own year's boosted-tree model, with that model's run id."""
+    """Readings scored by their own year's boosted trees, with that model's run id."""
     df = readings(spark, root)
     store = RunStore(spark, work_dir(spark, "power_models_per_year"))
-    lookup = fit_per_year(df, store)
-    lookup.write.parquet(store.path("year_models"))
-    return score_per_year(df, spark.read.parquet(store.path("year_models")), store).select(
-        *df.columns, "Year", "run_id", "Prediction")
+    fit_per_year(df, store).write.parquet(store.path("year_models"))
+    lookup = spark.read.parquet(store.path("year_models"))
+    return score_with_models(df, load_year_models(lookup, store)).select(*df.columns, "Year", "run_id", "Prediction")

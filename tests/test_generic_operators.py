@@ -11,7 +11,7 @@ from tessera.operators.models import linear_regression
 from tessera.operators.split import assign_folds
 from tessera.operators.tuning import LogNormal, adaptive_search, cross_validate
 from tessera.plans import property as pr
-from tessera.plans.power_models import in_year
+from tessera.plans.power_models import with_year
 
 
 def test_cross_validate_equals_single_pass_moments(spark, small):
@@ -56,9 +56,9 @@ def test_adaptive_search_over_log_normal_values():
 
 
 def test_years_do_not_depend_on_the_session_time_zone(spark):
-    rows = spark.sql("SELECT timestamp_ntz'2019-12-31 23:30:00' AS t UNION ALL SELECT timestamp_ntz'2020-01-01 00:30:00'")
+    rows = spark.sql("SELECT timestamp_ntz'2019-12-31 23:30:00' AS Datetime UNION ALL SELECT timestamp_ntz'2020-01-01 00:30:00'")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        assert [rows.filter(in_year("t", y)).count() for y in (2019, 2020)] == [1, 1]
+        assert sorted(r["Year"] for r in with_year(rows).collect()) == [2019, 2020]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
