@@ -1,22 +1,20 @@
 """Boosted decision stumps fitted with one histogram aggregate per round.
 
-Candidate thresholds per feature are approximate quantiles, and every row's
-bin per feature is computed once (``Bucketizer``) and persisted.
-In each round the current row weights are a closed-form column expression of
-the earlier stumps, ``w = exp(sum_j alpha_j * missed_j)``, so no weight table
-is stored or checkpointed and the plan does not grow with stored state.  One
-grouped aggregate gives weighted class totals per (feature, bin); the driver
-picks the split with the lowest weighted Gini impurity (a depth-one tree), and
-the stump's weighted error follows from the same totals.
+Candidate thresholds per feature are approximate quantiles, and every row's bin per feature is
+computed once and persisted.  In each round a task works out its rows' weights from the earlier
+stumps, ``w = exp(sum_j alpha_j * missed_j)``, and sums them per feature, bin and class with NumPy.
+Only these sums are shuffled.  The driver picks the split with the lowest weighted Gini impurity (a
+depth-one tree); the stump's weighted error follows from the same totals.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,26 +57,49 @@ def bin_features(df: DataFrame, features: Sequence[str], thresholds: dict[str, l
     return bucketizer.transform(df)
 
 
-def fit_stump(binned: DataFrame, features: Sequence[str], thresholds: dict[str, list[float]],
-              weight: Column, label: str = "label") -> tuple[Stump | None, float]:
-    """The Gini-best stump under ``weight`` and its weighted error (one aggregate over ``binned``)."""
-    keys = F.array(*[F.struct(F.lit(i).alias("f"), F.col(f"__bin_{i}").cast("int").alias("b"))
-                     for i in range(len(features))])
-    exploded = binned.select(F.explode(keys).alias("k"), weight.alias("w"), F.col(label).alias("y"))
-    hist = exploded.groupBy("k.f", "k.b").agg(
-        F.sum(F.when(F.col("y") == 1.0, F.col("w")).otherwise(0.0)).alias("pos"),
-        F.sum(F.when(F.col("y") == 1.0, 0.0).otherwise(F.col("w"))).alias("neg")).collect()
-    best, best_score, total_pos, total_neg = None, math.inf, None, None
+def class_histogram(binned: DataFrame, features: Sequence[str], thresholds: dict[str, list[float]],
+                    members: Sequence[tuple[Stump, float]], label: str = "label", weight: str | None = None) -> np.ndarray:
+    """Weights of the rows per feature, bin and class (0, then 1), after boosting by ``members``.
+
+    Rows start with the weight in column ``weight``, or else with 1.
+    """
+    sizes = [len(thresholds[f]) + 1 for f in features]
+    width = max(sizes)
+    # In bins: a stump says ``left`` up to its threshold's place among the candidates.
+    rules = [(features.index(s.feature), thresholds[s.feature].index(s.threshold) if s.threshold in thresholds[s.feature] else width,
+              s.left, s.right, alpha) for s, alpha in members]
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(sizes), width * 2))
+        for batch in batches:
+            positive = batch.column(len(sizes)).to_numpy(zero_copy_only=False) == 1.0
+            bins = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(len(sizes))]
+            boost = np.zeros(len(positive))
+            for i, place, left, right, alpha in rules:
+                boost += alpha * (np.where(bins[i] <= place, left, right) != positive)
+            weights = np.exp(boost) * batch.column(len(sizes) + 1).to_numpy(zero_copy_only=False)
+            for i, own in enumerate(bins):
+                sums[i] += np.bincount(np.minimum(own, width - 1) * 2 + positive, weights * (own < sizes[i]), width * 2)
+        yield pa.RecordBatch.from_arrays([pa.array(range(sums.size), pa.int32()), pa.array(sums.ravel())], ["cell", "weight"])
+
+    columns = [F.coalesce(F.col(f"__bin_{i}").cast("int"), F.lit(width)) for i in range(len(sizes))]
+    summed = binned.select(*(c.alias(f"b{i}") for i, c in enumerate(columns)), label,
+                           (F.col(weight) if weight else F.lit(1.0)).alias("w")).mapInArrow(total, "cell int, weight double")
+    out = np.zeros(len(sizes) * width * 2)
+    for cell, weight in summed.groupBy("cell").agg(F.sum("weight")).collect():
+        out[cell] = weight
+    return out.reshape(len(sizes), width, 2)
+
+
+def fit_stump(histogram: np.ndarray, features: Sequence[str], thresholds: dict[str, list[float]]) -> tuple[Stump, float]:
+    """The Gini-best stump under the weights of a ``class_histogram``, and its weighted error."""
+    best, best_score, total_pos, total_neg = None, math.inf, 0.0, 0.0
     for i, f in enumerate(features):
-        n_bins = len(thresholds[f]) + 1
-        pos, neg = np.zeros(n_bins), np.zeros(n_bins)
-        for r in hist:
-            if r["f"] == i and r["b"] is not None and r["b"] < n_bins:
-                pos[r["b"]], neg[r["b"]] = r["pos"], r["neg"]
+        neg, pos = histogram[i].T
         total_pos, total_neg = pos.sum(), neg.sum()
-        lp, ln = np.cumsum(pos)[:-1], np.cumsum(neg)[:-1]  # left = bins 0..j, i.e. x < thresholds[j]
-        if len(lp) == 0:
+        if not thresholds[f]:
             continue
+        lp, ln = (np.cumsum(x)[:len(thresholds[f])] for x in (pos, neg))  # left = bins 0..j, i.e. x < thresholds[j]
         score = _gini(lp, ln) + _gini(total_pos - lp, total_neg - ln)
         j = int(np.argmin(score))
         if score[j] < best_score - 1e-12:
@@ -88,10 +109,9 @@ def fit_stump(binned: DataFrame, features: Sequence[str], thresholds: dict[str,
                                                         else (total_pos - lp[j])))
             best_score, best = score[j], (Stump(f, thresholds[f][j], left, right), err / (total_pos + total_neg))
     if best is None:
-        majority = 1.0 if (total_pos or 0) > (total_neg or 0) else 0.0
-        tot = (total_pos or 0) + (total_neg or 0)
-        err = ((total_neg if majority == 1.0 else total_pos) / tot) if tot else 0.0
-        return Stump(features[0], math.inf, majority, majority), err
+        majority = 1.0 if total_pos > total_neg else 0.0
+        total = total_pos + total_neg
+        return Stump(features[0], math.inf, majority, majority), (min(total_pos, total_neg) / total if total else 0.0)
     return best
 
 
@@ -99,15 +119,13 @@ def samme(df: DataFrame, features: Sequence[str], rounds: int = 50, rate: float
           label: str = "label", bins: int = 32) -> tuple[list[tuple[Stump, float]], list[tuple]]:
     """Discrete SAMME for two classes with stumps: members with weights, and per-round
     ``(round, error, alpha, status)``.  Stops at zero error or error >= 0.5."""
+    features = list(features)
     thresholds = candidate_thresholds(df, features, bins)
     binned = bin_features(df.select(label, *features), features, thresholds, label).persist()
     members: list[tuple[Stump, float]] = []
     history: list[tuple] = []
     for r in range(1, rounds + 1):
-        boost = F.lit(0.0)
-        for stump, alpha in members:
-            boost = boost + F.lit(alpha) * (stump.predict() != F.col(label)).cast("double")
-        stump, err = fit_stump(binned, features, thresholds, F.exp(boost), label)
+        stump, err = fit_stump(class_histogram(binned, features, thresholds, members, label), features, thresholds)
         if err <= 0.0:
             members.append((stump, 1.0))
             history.append((r, float(err), 1.0, "perfect"))

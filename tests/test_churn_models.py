@@ -113,7 +113,7 @@ def test_model_threshold_curve(spark, small):
 
 
 def test_stump_matches_brute_force(spark):
-    from tessera.operators.stumps import bin_features, candidate_thresholds, fit_stump
+    from tessera.operators.stumps import bin_features, candidate_thresholds, class_histogram, fit_stump
 
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 3))
@@ -123,7 +123,7 @@ def test_stump_matches_brute_force(spark):
                                 for (a, b, c), l, v in zip(x, y, w)], "a double, b double, c double, label double, w double")
     feats = ["a", "b", "c"]
     th = candidate_thresholds(df, feats)
-    stump, err = fit_stump(bin_features(df, feats, th), feats, th, F.col("w"))
+    stump, err = fit_stump(class_histogram(bin_features(df, feats, th), feats, th, [], weight="w"), feats, th)
 
     def gini(mask):
         out = 0.0
@@ -157,3 +157,33 @@ def test_generic_adaboost_with_mllib_trees(spark):
     pred = boosted_vote(members, df).select("label", "prediction").collect()
     acc = np.mean([r["label"] == r["prediction"] for r in pred])
     assert acc > 0.8
+
+
+def test_stumps_match_plain_boosting(spark):
+    from tessera.operators.stumps import candidate_thresholds, samme
+
+    rng = np.random.default_rng(12)
+    # made-up rows with repeated values, a constant column and noisy classes
+    x = np.column_stack([rng.integers(0, 9, 700), rng.normal(size=700), np.ones(700)]).astype(float)
+    y = ((x[:, 0] > 4) ^ (rng.random(700) < 0.2) | (x[:, 1] > 1)).astype(float)
+    df = spark.createDataFrame([(*map(float, row), float(c)) for row, c in zip(x, y)], "a double, b double, c double, label double").repartition(5).cache()
+    members, history = samme(df, ("a", "b", "c"), rounds=12)
+    thresholds = candidate_thresholds(df, ["a", "b", "c"])
+    weight = np.ones(700)
+    for (stump, alpha), (_, error, _, status) in zip(members, history, strict=True):
+        found = []
+        for i, name in enumerate("abc"):
+            for t in thresholds[name]:
+                left, impurity, wrong = x[:, i] < t, 0.0, 0.0
+                for side in (left, ~left):
+                    pos, neg = weight[side & (y == 1)].sum(), weight[side & (y == 0)].sum()
+                    impurity += 2 * pos * neg / (pos + neg) if pos + neg else 0.0
+                    wrong += min(pos, neg)
+                found.append((impurity, wrong / weight.sum(), name, t))
+        best = min(found)
+        own = next(f for f in found if f[2:] == (stump.feature, stump.threshold))
+        assert status == "ok" and own[0] == pytest.approx(best[0]) and error == pytest.approx(own[1])
+        says = np.where(x[:, "abc".index(stump.feature)] < stump.threshold, stump.left, stump.right)
+        assert alpha == pytest.approx(np.log((1 - error) / error))
+        weight = weight * np.exp(alpha * (says != y))
+    assert len(members) == 12
