@@ -21,6 +21,7 @@ import threading
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,19 +88,22 @@ class RunStore:
         cols = [c.split()[0] for c in MODEL_LOG_SCHEMA.split(", ")]
         log.select(*cols).write.mode("append").parquet(self.path("model_log"))
 
-    def _next_seq(self) -> int:
+    def _logged(self) -> DataFrame | None:
+        """The model log, or None before its first action."""
         try:
-            top = self.table("model_log").agg(F.max("seq")).first()[0]
-        except Exception:  # no log yet
-            top = None
-        return int(top or 0) + 1
+            return self.table("model_log")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def _next_seq(self) -> int:
+        log = self._logged()
+        return int((log.agg(F.max("seq")).first()[0] if log else None) or 0) + 1
 
     def _next_version(self, name: str) -> int:
-        try:
-            top = self.table("model_log").filter(F.col("name") == name).agg(F.max("version")).first()[0]
-        except Exception:
-            top = None
-        return int(top or 0) + 1
+        log = self._logged()
+        return int((log.filter(F.col("name") == name).agg(F.max("version")).first()[0] if log else None) or 0) + 1
 
     def register(self, name: str, run_id: str, stage: str = "None") -> int:
         """Append a ``register`` action for a new version of ``name``; returns the version.
@@ -110,6 +114,12 @@ class RunStore:
                      MODEL_LOG_SCHEMA)
         return version
 
+    def describe(self, name: str, version: int, description: str) -> None:
+        """Append a ``describe`` action for a version."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self._append("model_log", [(self._next_seq(), now, name, version, "describe", None, description, None)],
+                     MODEL_LOG_SCHEMA)
+
     def transition(self, name: str, version: int, stage: str) -> None:
         """Append a ``transition`` of a version to ``stage``."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
