@@ -1,9 +1,9 @@
 """Ensembles of distributed learners: voting, bagging, boosting and stacking.
 
-Members are ordinary MLlib fits over the whole training table.  Bagging uses
-Poisson(1) row weights drawn from a keyed hash (a bootstrap that needs no
-resampled copy of the table); boosting keeps row weights in a column and cuts
-the growing plan with checkpoints in the shared checkpoint folder.
+Members are ordinary MLlib fits over the whole training table.  Bagging weights
+each row by how often a bootstrap sample takes it, so no table is copied per
+member; boosting keeps row weights in a column and cuts the growing plan with
+checkpoints in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,24 +11,42 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import keyed_uniform
+from tessera.functions import hash_hex8
 from tessera.operators.parallel import run_all
 from tessera.session import cut_lineage
 
 
-def poisson_weight(key: str, seed: int, salt: str = "bootstrap", max_count: int = 12) -> Column:
-    """A Poisson(1) draw per key by inverting its CDF at the key's uniform."""
-    u = keyed_uniform(key, seed, salt)
-    expr, cdf, pmf = None, 0.0, math.exp(-1.0)
-    for k in range(max_count):
-        cdf += pmf
-        expr = F.when(u < cdf, float(k)) if expr is None else expr.when(u < cdf, float(k))
-        pmf /= (k + 1)
-    return expr.otherwise(float(max_count))
+def bootstrap_counts(df: DataFrame, key: str, samples: int, seed: int = 42, bucket_rows: int = 100_000) -> DataFrame:
+    """``key`` and ``times``: how often each of ``samples`` draws with replacement takes the row.
+
+    Every sample has exactly as many rows as ``df``, whose keys must be unique.  How many rows it takes
+    from each bucket of about ``bucket_rows`` keys is drawn first, from one number per bucket; a task then
+    draws within its bucket.  Sample m depends on ``seed + m`` and the keys only.
+    """
+    buckets = max(1, -(-df.count() // bucket_rows))
+    keyed = df.select(key, F.pmod(hash_hex8(key, seed, "bucket"), F.lit(buckets)).alias("_bucket"))
+    sizes = keyed.groupBy("_bucket").count().orderBy("_bucket").collect()
+    total = sum(r["count"] for r in sizes)
+    drawn = np.array([np.random.default_rng(seed + m).multinomial(total, [r["count"] / total for r in sizes])
+                      for m in range(samples)]) if sizes else np.zeros((samples, 0))
+    shares = df.sparkSession.createDataFrame(
+        [(r["_bucket"], [int(n) for n in drawn[:, i]]) for i, r in enumerate(sizes)], "_bucket long, _drawn array<long>")
+
+    def draw(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(key)
+        bucket, n = int(part["_bucket"].iloc[0]), len(part)
+        times = [np.bincount(np.random.default_rng([seed + m, bucket]).integers(0, n, taken), minlength=n)
+                 for m, taken in enumerate(part["_drawn"].iloc[0])]
+        return pd.DataFrame({key: part[key], "times": list(np.stack(times, 1))})
+
+    return keyed.join(F.broadcast(shares), "_bucket").groupBy("_bucket").applyInPandas(
+        draw, f"`{key}` {dict(df.dtypes)[key]}, times array<int>")
 
 
 def positive_probability(model, df: DataFrame, name: str, features: str = "features") -> DataFrame:
@@ -63,9 +81,11 @@ def majority_vote(pred_cols: Sequence[str]) -> Column:
 
 def bagging(train: DataFrame, key: str, make_learner: Callable[[], object], n: int = 10,
             seed: int = 42, parallelism: int = 4) -> list:
-    """Fit ``n`` members, member m on Poisson(1) bootstrap weights seeded ``seed + m``."""
+    """Fit ``n`` members, member m on a bootstrap sample of the same size, drawn with ``seed + m``."""
+    sampled = cut_lineage(train.join(bootstrap_counts(train, key, n, seed), key))
+
     def fit(m: int):
-        weighted = train.withColumn("__w", poisson_weight(key, seed + m)).filter(F.col("__w") > 0)
+        weighted = sampled.withColumn("__w", F.col("times")[m].cast("double")).filter(F.col("__w") > 0)
         learner = make_learner()
         learner.setWeightCol("__w")
         return learner.fit(weighted)

@@ -187,3 +187,19 @@ def test_stumps_match_plain_boosting(spark):
         assert alpha == pytest.approx(np.log((1 - error) / error))
         weight = weight * np.exp(alpha * (says != y))
     assert len(members) == 12
+
+
+@pytest.mark.parametrize("bucket_rows", [100_000, 60])
+def test_bootstrap_samples_have_the_size_of_the_table(spark, bucket_rows):
+    from tessera.operators.ensembles import bootstrap_counts
+
+    df = spark.range(1000).withColumnRenamed("id", "k")
+    rows = bootstrap_counts(df, "k", 5, 42, bucket_rows).collect()
+    times = np.array([r.times for r in sorted(rows)])
+    assert times.shape == (1000, 5) and (times.sum(axis=0) == 1000).all()
+    # A row is left out with a chance of 1/e, and samples are drawn apart.
+    assert np.allclose((times == 0).mean(axis=0), np.exp(-1), atol=0.06)
+    assert np.abs(np.corrcoef(times.T) - np.eye(5)).max() < 0.15
+    again = bootstrap_counts(df.repartition(7), "k", 5, 42, bucket_rows).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    assert bootstrap_counts(df.limit(0), "k", 2).collect() == []
