@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import hash_hex8, keyed_uniform
@@ -104,11 +104,16 @@ def time_split(df: DataFrame, col: str, start: str, cut: str, end: str,
     return df.filter((day >= s) & (day <= e)).withColumn("split", part)
 
 
-def content_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+def content_key(df: DataFrame, name: str = "row_key", copies_per_task: int = 100_000) -> DataFrame:
     """Add a key for tables without one: a digest of the row's values plus its ordinal
-    among identical rows, so copies of a row get distinct, reproducible keys."""
+    among identical rows, so copies of a row get distinct, reproducible keys.
+
+    Copies are counted, and written out again in ranges of ``copies_per_task`` ordinals that
+    are dealt to different tasks, so a very common row does not fill one.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    ranges = counted.withColumn("__from", F.explode(F.expr(f"sequence(1L, __n, {copies_per_task}L)")))
+    copies = F.explode(F.expr(f"sequence(__from, least(__n, __from + {copies_per_task - 1}L))"))
     digest = F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    copies = Window.partitionBy("__digest").orderBy("__digest")
-    return (df.withColumn("__digest", digest)
-            .withColumn(name, F.concat_ws(":", "__digest", F.row_number().over(copies).cast("string")))
-            .drop("__digest"))
+    return (ranges.repartition(*df.columns, "__from").withColumn("__copy", copies)
+            .select(*df.columns, F.concat_ws(":", digest, F.col("__copy").cast("string")).alias(name)))

@@ -1,6 +1,8 @@
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.sql import functions as F
 
+from tessera.operators.split import content_key, exact_split
 from tessera.plans import churn_rules as cr
 from tessera.plans import customer_splits as cs
 from tests.conftest import assert_same
@@ -49,3 +51,21 @@ def test_metrics_agree_with_mllib(spark, small):
         ev = BinaryClassificationEvaluator(rawPredictionCol=col, metricName=metric, numBins=0)
         got = areas["roc_auc_score"] if metric == "areaUnderROC" else areas["pr_auc_score"]
         assert abs(ev.evaluate(df) - got) < 1e-9
+
+
+def test_keys_of_repeated_rows_are_dealt_out(spark):
+    rows = [(1, None)] * 5000 + [(2, "x")] * 3 + [(i, "y") for i in range(40)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keyed = content_key(df, "k", copies_per_task=100)
+        sizes = [r["count"] for r in keyed.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) > 4 and max(sizes) < 0.4 * len(rows)
+    assert keyed.drop("k").exceptAll(df).count() == 0 and keyed.select("k").distinct().count() == len(rows)
+    again = content_key(df.repartition(5), "k")
+    assert again.exceptAll(keyed).count() == 0
+    assert sorted(int(r.k.split(":")[1]) for r in keyed.where("a = 2 and b = 'x'").collect()) == [1, 2, 3]
+    split = exact_split(keyed, "k", 0.2)
+    assert split.where("split = 'test'").count() == -(-len(rows) // 5)
