@@ -63,8 +63,7 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 in turn takes of every document."""
     mixed = mixing.copies_per_document(load(spark, root, "documents").select("doc_id", "source", "text"))
-    return mixed.select("doc_id", "size", "source_size", "target", F.expr("size * copies").alias("taken"),
-                        F.explode(F.expr("sequence(1L, rows)")).alias("_row")).drop("_row")
+    return mixed.select("doc_id", "size", "source_size", "target", F.expr("size * copies").alias("taken"))
 
 
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:

@@ -22,6 +22,14 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of the frame has it, whatever the case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def per_text(frame: DataFrame, text: str, schema: str,
              compute: Callable[[Texts], list]) -> DataFrame:
     """Replace column ``text`` by the columns of ``schema``, computed block by block.
