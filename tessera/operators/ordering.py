@@ -10,8 +10,10 @@ bounded size; beyond ``max_broadcast_rows`` it falls back to a shuffle join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,28 +82,36 @@ def _order_key(col: str, dtype: str) -> Column:
     return F.col(col).cast("double")
 
 
+def _range_of(df: DataFrame, key: str, edges: Sequence[float]) -> DataFrame:
+    """Add the number of edges at or below ``key``; -1 for null."""
+    if not edges:
+        return df.withColumn(_BUCKET, F.when(F.col(key).isNull(), -1).otherwise(0))
+    ranges = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=key, outputCol=_BUCKET, handleInvalid="keep")
+    return ranges.transform(df).withColumn(
+        _BUCKET, F.when(F.col(key).isNull(), -1).otherwise(F.col(_BUCKET).cast("int")))
+
+
 def running_total(df: DataFrame, order_col: str, value_cols: Sequence[str],
                   partition_cols: Sequence[str] = (), descending: bool = False,
                   n_buckets: int | None = None, prefix: str = "cum_") -> DataFrame:
     """Add ``<prefix><v>`` = sum of ``v`` over rows ordered at or before this one.
 
     Rows with equal ``order_col`` share one value (a RANGE frame); nulls sort
-    first.  Buckets come from approximate quantiles of the ordering, so each
-    bucket holds a similar share of rows whatever the value distribution.
+    first and NaN last.  Buckets are ranges between approximate quantiles of the
+    ordering, so each holds a similar share of rows whatever the value
+    distribution; a row finds its range by binary search.
     Pre-aggregate to one row per order value first when values repeat a lot:
     a single hot value stays within one bucket.
     """
     dtype = dict(df.dtypes)[order_col]
     key_name = "__order_key"
-    keyed = df.withColumn(key_name, _order_key(order_col, dtype) * (-1.0 if descending else 1.0))
+    # Adding zero turns -0.0, which binary search would put in another range, into 0.0.
+    keyed = df.withColumn(key_name, _order_key(order_col, dtype) * (-1.0 if descending else 1.0) + 0.0)
     if n_buckets is None:
         n_buckets = max(8, 4 * df.sparkSession.sparkContext.defaultParallelism)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    splits = sorted(set(keyed.approxQuantile(key_name, probs, 1.0 / (4 * n_buckets))))
-    split_arr = F.array(*[F.lit(float(s)) for s in splits]) if splits else F.array().cast("array<double>")
-    bucket = F.when(F.col(key_name).isNull(), F.lit(-1)).otherwise(
-        F.size(F.filter(split_arr, lambda s: s <= F.col(key_name))))
-    bucketed = keyed.withColumn(_BUCKET, bucket)
+    edges = keyed.approxQuantile(key_name, probs, 1.0 / (4 * n_buckets))
+    bucketed = _range_of(keyed, key_name, sorted({e for e in edges if math.isfinite(e)}))
     sums = {v: F.sum(v) for v in value_cols}
     offsets = _bucket_offsets(bucketed, partition_cols, sums)
     joined = join_small(bucketed, offsets, [*partition_cols, _BUCKET])
