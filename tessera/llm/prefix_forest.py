@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import stored
+
 BITS = 32
 
 
@@ -90,7 +92,8 @@ def nearest(points: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16,
     points, queries: ``vec_id`` and ``embedding``.  score is the inner product in double precision;
     equal scores go by the smaller id.  A point of the query's own id is not a neighbour.  Vectors
     that are null, zero, or hold null or non-finite numbers take no part; nor do those whose length
-    differs from that of the query.  certainty: the least chance to find a neighbour as near as the
+    differs from that of the query.  Equal rows count once.  An id with several vectors is as near as
+    the best of them, and as a query gets what is nearest to any of them.  certainty: the least chance to find a neighbour as near as the
     k-th best.  Points are spread over blocks, each with a forest of its own; each block meets the
     queries in groups, so a task holds one block and one group whatever the tables' sizes.
     """
@@ -98,13 +101,13 @@ def nearest(points: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16,
         vector = F.col("embedding").cast("array<double>")
         finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return (frame.select("vec_id", vector.alias("embedding")).where("vec_id is not null").where(finite)
-                .where(F.exists("embedding", lambda x: x != 0)))
+                .where(F.exists("embedding", lambda x: x != 0)).distinct())
 
-    points, queries = usable(points), usable(queries)
+    points, queries = stored(usable(points), "vectors"), stored(usable(queries), "vectors")
     n_blocks = points.count() // block_rows + 1
     n_groups = queries.count() // query_rows + 1
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    spot = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    spot = lambda n: F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n)).cast("int")
     size = F.size("embedding").alias("width")
     cells = points.select("vec_id", "embedding", size, spot(n_blocks).alias("block"), numbers(n_groups).alias("group"))
     asked = queries.select("vec_id", "embedding", size, spot(n_groups).alias("group"), numbers(n_blocks).alias("block"))
@@ -117,11 +120,13 @@ def nearest(points: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16,
             planes = np.random.default_rng(seed).standard_normal((trees, BITS, vectors.shape[1] + 1))
             forest = PrefixForest(block["vec_id"].to_numpy(np.int64), vectors, planes)
             own = group["vec_id"].to_numpy(np.int64)
-            for q, ids, scores in forest.search(own, np.stack(group["embedding"].to_list()), k, certainty):
+            wanted = k * int(block["vec_id"].value_counts().max())
+            for q, ids, scores in forest.search(own, np.stack(group["embedding"].to_list()), wanted, certainty):
                 rows.append(pd.DataFrame({"query_id": own[q], "vec_id": ids, "score": scores}))
         return pd.concat(rows) if rows else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     keys = ["width", "block", "group"]
     found = cells.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
