@@ -17,21 +17,24 @@ from tessera.llm.line_chunks import remove_repeated_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.pieces import encode_texts
 from tessera.llm.simhash import keep_first_of_each
-from tessera.llm.tables import stored
+from tessera.llm.tables import free_name, stored
 from tessera.sources.tables import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose quality score is at least 0.3."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    scored = score_quality(keyed.select("doc_id", "text", "_key"), load(spark, root, "labels"))
-    return keyed.join(scored.where("score >= 0.3").select("_key"), "_key", "left_semi").select(*docs.columns)
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    scored = score_quality(keyed.select("doc_id", "text", key), load(spark, root, "labels"))
+    return keyed.join(scored.where("score >= 0.3").select(key), key, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages of lines that earlier ones hold; those left without a word go."""
-    cut = remove_repeated_lines(docs).where(r"removed_words = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
-    changed = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    removed = free_name(docs, "removed_words")
+    cut = remove_repeated_lines(docs).toDF(*docs.columns, removed)
+    cut = cut.where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

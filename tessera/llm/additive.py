@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.statistics import COUNTS, COUNTS_SCHEMA, text_counts
-from tessera.llm.tables import per_text, stored
+from tessera.llm.tables import carries_other_columns, per_text, stored
 
 
 def features(counts: dict[str, np.ndarray]) -> np.ndarray:
@@ -127,6 +127,7 @@ def fit_additive(x: np.ndarray, y: np.ndarray, cycles: int = 120, rate: float =
     return model
 
 
+@carries_other_columns("doc_id", "text")
 def score_quality(documents: DataFrame, labels: DataFrame, held_out: str = "false",
                   max_training_rows: int = 40_000) -> DataFrame:
     """Add the probability ``score`` of being good text to each document; ``text`` is dropped.

@@ -27,7 +27,7 @@ from tessera.sources.tables import load
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from labels outside the held-out fifth of ids."""
-    held_out = "crc32(cast(doc_id as string)) % 5 = 0"
+    held_out = "coalesce(crc32(cast(doc_id as string)) % 5 = 0, false)"
     scored = additive.score_quality(load(spark, root, "documents").select("doc_id", "text"),
                                     load(spark, root, "labels"), held_out)
     return scored.select("doc_id", F.expr(held_out).alias("held_out"), "score",
@@ -49,7 +49,7 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Language-model score of every document, learned from six sevenths of the ids."""
-    held_out = "crc32(cast(doc_id as string)) % 7 = 2"
+    held_out = "coalesce(crc32(cast(doc_id as string)) % 7 = 2, false)"
     scored = ppm.score_texts(load(spark, root, "documents").select("doc_id", "text"), held_out)
     return scored.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")

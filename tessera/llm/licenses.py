@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tessera.llm.tables import carries_other_columns
 from tessera.llm.texts import WHITE, Texts, blocks, mix, owners
 
 #: Licenses by their SPDX identifiers, with the names that notices use.
@@ -159,6 +160,7 @@ def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int
     return max(row, key=lambda r: r[0])
 
 
+@carries_other_columns("text")
 def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None, min_coverage: float = 0.8) -> DataFrame:
     """One row per notice found: ``license``, ``coverage``, ``start`` and ``stop``; ``text`` is dropped.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.statistics import COUNTS_SCHEMA, text_counts
-from tessera.llm.tables import per_text, stored
+from tessera.llm.tables import carries_other_columns, per_text, stored
 
 #: Statistic vector of a text, and the deviation that is ordinary in any collection.  The latter
 #: keeps the covariance of a uniform or tiny group from vanishing.
@@ -88,6 +88,7 @@ def robust_distances(frame: DataFrame, by: list[str], values: list[str], typical
     return measured(rows, stored(fitted, "outlier-fit")).drop(*keys)
 
 
+@carries_other_columns("doc_id", "text", "lang", "source")
 def judge_quality(documents: DataFrame, min_words: int = 20, max_repeated: int = 30,
                   max_distance: float = 40.0) -> DataFrame:
     """Counts of each text, whether it fails the fixed limits, and whether it is kept.

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tessera.llm.tables import carries_other_columns
+
 SPACE = "▁"
 #: Stretches up to this length are remembered with their ids, at most so many per process.
 REMEMBERED_LENGTH, REMEMBERED = 64, 400_000
@@ -161,6 +163,7 @@ class Encoder:
         return (data[1:] if self.vocabulary.prefix and data[:1] == b" " else data).decode("utf-8", "replace")
 
 
+@carries_other_columns("text")
 def encode_texts(documents: DataFrame, path: str, prefix: bool = True) -> DataFrame:
     """Replace ``text`` by ``ids`` (array<int>), ``n_pieces`` and ``restored``.
 
@@ -192,6 +195,7 @@ def encode_texts(documents: DataFrame, path: str, prefix: bool = True) -> DataFr
     return documents.mapInArrow(run, schema)
 
 
+@carries_other_columns("ids")
 def decode_ids(encoded: DataFrame, path: str, prefix: bool = True) -> DataFrame:
     """Replace ``ids`` (array<int>; null counts as empty) by the ``text`` they stand for."""
     spark = encoded.sparkSession

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.tables import per_text, stored
+from tessera.llm.tables import carries_other_columns, per_text, stored
 from tessera.llm.texts import Texts
 
 MAX_BITS = 3
@@ -161,6 +161,7 @@ def _linked(documents: DataFrame, width: int, order: Column) -> tuple[DataFrame,
     return marked, stored(grouped.withColumn("root", F.coalesce("root", "fingerprint")), "simhash")
 
 
+@carries_other_columns("doc_id", "text")
 def near_duplicates(documents: DataFrame, width: int = 3) -> DataFrame:
     """Add ``fingerprint`` (long) and ``component_id`` to documents; ``text`` is dropped.
 
@@ -174,6 +175,7 @@ def near_duplicates(documents: DataFrame, width: int = 3) -> DataFrame:
     return marked.join(grouped.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
 
 
+@carries_other_columns("doc_id", "text")
 def keep_first_of_each(documents: DataFrame, width: int = 3) -> DataFrame:
     """One document of each component: that of the smallest id, null ids last.
 

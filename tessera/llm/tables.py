@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -30,6 +31,37 @@ def free_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def carries_other_columns(*inputs: str) -> Callable:
+    """Let an operator carry columns of any name beside those it reads from its first argument.
+
+    Inside the operator the others have neutral names, so they never meet its own.  In the result
+    they have their names back; one that is called like an added column gets underscores in front.
+    """
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def run(frame: DataFrame, *args, **options) -> DataFrame:
+            names = frame.columns
+            read = {i if i in names else next((n for n in names if n.lower() == i), i) for i in inputs}
+            others = {f"other_column_{i}": name for i, name in enumerate(names) if name not in read}
+            if not others:
+                return operator(frame, *args, **options)
+            found = operator(frame.toDF(*(f"other_column_{i}" if n not in read else n for i, n in enumerate(names))),
+                             *args, **options)
+            taken = {c.lower() for c in found.columns if c not in others} | {n.lower() for n in others.values()}
+            added = {c.lower() for c in found.columns if c not in others}
+            back = []
+            for column in found.columns:
+                name = others.get(column, column)
+                if column in others and name.lower() in added:
+                    while name.lower() in taken:
+                        name = f"_{name}"
+                    taken.add(name.lower())
+                back.append(name)
+            return found.toDF(*back)
+        return run
+    return wrap
+
+
 def per_text(frame: DataFrame, text: str, schema: str,
              compute: Callable[[Texts], list]) -> DataFrame:
     """Replace column ``text`` by the columns of ``schema``, computed block by block.

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tessera.llm.tables import carries_other_columns
+
 #: Words in host names that mark unwanted sites: gambling, adult content, medicine offers, ads, spam.
 UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "poker", "spam", "viagra", "xxx")
 
@@ -59,6 +61,7 @@ def lexical_features(frame: DataFrame) -> tuple[DataFrame, list[str]]:
     return frame.withColumns({f"f_{k}": v.cast("double") for k, v in values.items()}), [f"f_{k}" for k in values]
 
 
+@carries_other_columns("url")
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], trees: int = 15, depth: int = 3,
                max_training_rows: int = 50_000) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``probability`` (of being unwanted) and ``verdict`` to pages.
