@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.statistics import COUNTS, COUNTS_SCHEMA, text_counts
-from tessera.llm.tables import carries_other_columns, per_text, stored
+from tessera.llm.tables import carries_other_columns, hashed_sample, per_text, stored
 
 
 def features(counts: dict[str, np.ndarray]) -> np.ndarray:
@@ -141,8 +141,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: str = "fals
     counted = stored(per_text(documents, "text", COUNTS_SCHEMA, text_counts), "quality-features")
     known = (labels.where(f"quality is not null and not ({held_out})")
              .groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("double").alias("quality")))
-    sample = (counted.select("doc_id", *COUNTS).join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", *COUNTS).limit(max_training_rows).toPandas())
+    sample = hashed_sample(counted.select("doc_id", *COUNTS).join(known, "doc_id"), "doc_id", max_training_rows).toPandas()
     model = documents.sparkSession.sparkContext.broadcast(
         fit_additive(features(sample[list(COUNTS)]), sample["quality"].to_numpy(float)))
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from tessera.llm.texts import Texts, blocks
@@ -23,6 +24,19 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def hashed_sample(frame: DataFrame, key: str, most: int) -> DataFrame:
+    """``most`` rows of smallest hashed ``key``, all rows if there are fewer; ties go by the other columns.
+
+    Only rows with hashes below a bound that lets about twice as many through are sorted, so the task
+    that picks the rows gets no more of them from a large table than from a small one.  Where few
+    keys hold most rows, the sample can be smaller.
+    """
+    rows = frame.count()
+    share = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    near = frame if rows <= 4 * most else frame.where(share < 2 * most / rows)
+    return near.orderBy(share, *frame.columns).limit(most)
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of the frame has it, whatever the case."""
     taken = {c.lower() for c in frame.columns}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tessera.llm.tables import carries_other_columns
+from tessera.llm.tables import carries_other_columns, hashed_sample
 
 #: Words in host names that mark unwanted sites: gambling, adult content, medicine offers, ads, spam.
 UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "poker", "spam", "viagra", "xxx")
@@ -74,7 +74,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], tre
     """
     host, path = host_and_path("url")
     every = labelled.select("url", F.col("unwanted").cast("double").alias("label")).dropna().distinct()
-    known = every.orderBy(F.xxhash64("url"), "url", "label").limit(max_training_rows)
+    known = hashed_sample(every, "url", max_training_rows)
     known = known.withColumns({"host": host, "path": path}).cache()
     suffix = F.substring_index("host", ".", -1)
     classes = [r[0] for r in known.select("label").distinct().collect()]

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tessera.llm import additive, jobs, licenses, line_chunks, mixing, outliers, pieces, ppm, simhash, url_filter
-from tessera.llm.tables import carries_other_columns
+from tessera.llm.tables import carries_other_columns, hashed_sample
 
 TEXTS = ["one two three four five six seven eight nine ten " * 3, None, "", "Licensed under the MIT License\n" * 3, "a b c"]
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -76,3 +76,12 @@ def test_held_out_documents_without_an_id_are_none(spark, odd):
         assert found.where("held_out is null").count() == 0
         assert found.where("doc_id is not null and held_out != (crc32(cast(doc_id as string)) % {} = {})".format(
             *((7, 2) if job is jobs.document_likelihood else (5, 0)))).count() == 0
+
+
+def test_samples_are_bounded_and_repeatable(spark):
+    frame = spark.range(30_000).selectExpr("id", "id % 7 as n")
+    for most, size in ((2_000, 2_000), (20_000, 20_000), (50_000, 30_000)):
+        taken = {r.id for r in hashed_sample(frame, "id", most).collect()}
+        assert len(taken) == size and taken == {r.id for r in hashed_sample(frame.repartition(13), "id", most).collect()}
+    # The bound on hashes changes nothing: a smaller sample is part of every larger one.
+    assert {r.id for r in hashed_sample(frame, "id", 2_000).collect()} < {r.id for r in hashed_sample(frame, "id", 20_000).collect()}
