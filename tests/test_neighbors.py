@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tessera.operators.neighbors import build_cells, nearest_neighbors
+from tessera.operators.neighbors import _near_pairs, build_cells, nearest_neighbors
 from tessera.plans import neighbors_jobs as nj
 from tessera.plans.churn import labelled_customers, train_test
 from tests.conftest import data_root
@@ -116,3 +116,16 @@ def test_knn_classifier_matches_direct_search(spark, small):
         nearest = np.argsort(((known - q)**2).sum(1), kind="stable")[:5]
         top = train["attrition_flag"].iloc[nearest].value_counts()
         assert (out[key]["prediction"], out[key]["n_agree"]) == (top.index[0], top.iloc[0])
+
+
+def test_products_keep_all_near_pairs():
+    rng = np.random.default_rng(4)
+    x = np.round(rng.normal(20_000, 3, (400, 3)))  # far from zero and with many ties
+    q = x[:50] + rng.integers(0, 2, (50, 3))
+    far = np.sqrt(((q[:, None] - x) ** 2).sum(2))
+    fifth = np.sort(far, axis=1)[:, 4]
+    for limits in (np.full(50, np.inf), fifth):
+        row, col, distance = _near_pairs(q, x, limits, 5)
+        assert np.allclose(distance, far[row, col], rtol=1e-12)
+        assert set(zip(*np.nonzero(far <= fifth[:, None]))) <= set(zip(row, col))
+        assert len(row) < far.size / 4
