@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tessera.llm import phrases
 from tessera.llm.language_id import identify_languages
 from tessera.llm.phrases import best_phrases
 from tessera.llm.sharded_lloyd import cluster_vectors
@@ -79,6 +80,16 @@ def test_phrases_match_plain_counts(spark, top, shards):
     assert sorted(map(tuple, found.collect())) == plain_phrases(documents, top, 12)
 
 
+def test_phrases_are_counted_in_full_where_the_table_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SLOTS", 1 << 15)
+    # Every phrase stands in three texts, so most are frequent only after all texts were scanned.
+    sayings = [" ".join(f"w{i}x{k}" for k in range(4)) for i in range(2000)]
+    documents = [(". ".join(sayings[i] for i in np.random.default_rng(seed).permutation(2000)[part::50]), "en")
+                 for seed in range(3) for part in range(50)]
+    found = best_phrases(spark.createDataFrame(documents, "text string, lang string"), top=20000, threshold=3)
+    assert sorted(map(tuple, found.collect())) == plain_phrases(documents, 20000, 3)
+
+
 def test_no_phrases_without_texts(spark):
     assert best_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
 
