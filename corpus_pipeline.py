@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.additive import score_quality
+from tessera.llm.additive import keep_good_texts
 from tessera.llm.line_chunks import remove_repeated_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.pieces import encode_texts
@@ -23,10 +23,7 @@ from tessera.sources.tables import load
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose quality score is at least 0.3."""
-    key = free_name(docs, "row_key")
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    scored = score_quality(keyed.select("doc_id", "text", key), load(spark, root, "labels"))
-    return keyed.join(scored.where("score >= 0.3").select(key), key, "left_semi").select(*docs.columns)
+    return keep_good_texts(docs, load(spark, root, "labels"), 0.3)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

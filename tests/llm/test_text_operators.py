@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import licenses, pieces, ppm, simhash
 from tessera.llm.additive import fit_additive, score_quality
 from tessera.llm.outliers import judge_quality
@@ -129,6 +131,23 @@ def test_quality_scores_separate_held_out_texts(spark):
     assert {r.score for r in score_quality(documents, labels.limit(0)).collect()} == {0.5}
 
 
+def test_good_texts_are_kept_where_they_are(spark, tmp_path, capsys):
+    texts = [(i, prose(i, 60) if i % 2 else prose(i, 60).replace(" ", "$$ ### ")) for i in range(200)]
+    documents = spark.createDataFrame([*texts, texts[1], (900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    scored = score_quality(documents, labels)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        good = corpus_pipeline.keep_good(spark, documents, str(tmp_path))
+        good.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in capsys.readouterr().out
+    kept = sorted(r.doc_id for r in good.collect())
+    assert kept == sorted(r.doc_id for r in scored.where("score >= 0.3").collect()) and kept.count(1) == 2
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(1).random((3000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
