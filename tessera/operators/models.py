@@ -27,6 +27,14 @@ from tessera.operators.features import assemble
 FOREST_TASK_MB = 128
 
 
+def most_parts(df: DataFrame) -> int:
+    """Partitions that a tree learner's rows should have at most.
+
+    Every partition shuffles statistics of every node, so more partitions than keep the cores busy only add to them.
+    """
+    return max(32, 2 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def linear_regression(features: str = "features", label: str = "label", max_iter: int = 10,
                       reg: float = 0.0) -> LinearRegression:
     """Least squares with an intercept (normal equations when unpenalised)."""

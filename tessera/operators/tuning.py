@@ -1,11 +1,11 @@
 """Hyper-parameter search over distributed fits.
 
-A trial is one distributed fit plus one validation aggregate; only settings
+Trials are distributed fits plus validation aggregates; only settings
 and losses (a tiny table) live on the driver.  ``random_trials`` draws
 settings independently; ``adaptive_search`` starts with random trials and then
 proposes settings whose density under the best trials is high relative to the
 rest (a tree-structured Parzen estimator, Bergstra et al., 2011).  Trials of a
-round run concurrently.
+round run concurrently, or in one call that may share work between them.
 """
 
 from __future__ import annotations
@@ -58,12 +58,17 @@ class LogNormal:
         return float(x)
 
 
-def random_trials(objective: Callable[[dict], float], space: dict, n: int, seed: int = 42,
-                  parallelism: int = 4) -> list[dict]:
-    """``n`` settings drawn independently of results, each evaluated by ``objective``."""
+def one_by_one(objective: Callable[[dict], float], parallelism: int) -> Callable[[list[dict]], list[float]]:
+    """Losses of several settings, each from a call of its own, ``parallelism`` at a time."""
+    return lambda settings: run_all([lambda s=s: objective(s) for s in settings], parallelism)
+
+
+def random_trials(objective: Callable[[dict], float] | None, space: dict, n: int, seed: int = 42,
+                  parallelism: int = 4, together: Callable[[list[dict]], list[float]] | None = None) -> list[dict]:
+    """``n`` settings drawn independently of results, each evaluated by ``objective``, or all by ``together``."""
     rng = np.random.default_rng(seed)
     settings = [{k: dist.draw(rng) for k, dist in space.items()} for _ in range(n)]
-    losses = run_all([lambda s=s: objective(s) for s in settings], parallelism)
+    losses = (together or one_by_one(objective, parallelism))(settings)
     return [{"trial_id": i + 1, **s, "loss": float(loss), "status": "ok"}
             for i, (s, loss) in enumerate(zip(settings, losses))]
 
@@ -109,15 +114,18 @@ def _propose(space: dict, history: list[dict], rng: np.random.Generator, gamma:
     return proposal
 
 
-def adaptive_search(objective: Callable[[dict], float], space: dict, max_evals: int = 40,
-                    seed: int = 42, startup: int = 10, batch: int = 6,
-                    parallelism: int = 6) -> list[dict]:
-    """Random start, then rounds of ``batch`` proposals guided by all earlier losses."""
+def adaptive_search(objective: Callable[[dict], float] | None, space: dict, max_evals: int = 40,
+                    seed: int = 42, startup: int = 10, batch: int = 6, parallelism: int = 6,
+                    together: Callable[[list[dict]], list[float]] | None = None) -> list[dict]:
+    """Random start, then rounds of ``batch`` proposals guided by all earlier losses.
+
+    ``together`` evaluates all settings of a round in one call, instead of ``objective`` one by one.
+    """
     rng = np.random.default_rng(seed)
     history: list[dict] = []
 
     def run(settings: list[dict]):
-        losses = run_all([lambda s=s: objective(s) for s in settings], parallelism)
+        losses = (together or one_by_one(objective, parallelism))(settings)
         for s, loss in zip(settings, losses):
             history.append({"trial_id": len(history) + 1, **s, "loss": float(loss), "status": "ok"})
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions import keyed_uniform, threshold_label
 from tessera.operators.features import assemble
 from tessera.operators.metrics import classification_scores, regression_scores
+from tessera.operators.forests import SharedForests
 from tessera.operators.models import forest_classifier, forest_regressor, logistic_regression
 from tessera.operators.parallel import run_all
 from tessera.operators.split import content_key, exact_split
@@ -95,24 +96,9 @@ def wine_nested_run_comparison(spark: SparkSession, root: str) -> DataFrame:
         rows, "parent_run_id string, run_id string, run_name string, n_test long, accuracy double")
 
 
-def _forest_objective(train: DataFrame, valid: DataFrame):
-    """Validation MSE of a forest with the trial's settings, fitted on ``train``
-    (``train`` already holds the assembled ``features``)."""
-    def objective(s: dict) -> float:
-        forest = forest_regressor(label=LABEL, trees=int(s["n_trees"]), max_depth=int(s["max_depth"]),
-                                  max_features=int(s["max_features"]), seed=42).fit(train)
-        scored = forest.transform(assemble(FEATURES).transform(valid))
-        return regression_scores(scored, LABEL, "prediction").first()["mse"]
-
-    return objective
-
-
 def _three_way(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    df = trades(spark, root).withColumn("u", keyed_uniform(KEY))
-    train = assemble(FEATURES).transform(df.filter(F.col("u") < 0.6)).persist()
-    valid = df.filter((F.col("u") >= 0.6) & (F.col("u") < 0.8)).persist()
-    test = df.filter(F.col("u") >= 0.8)
-    return train, valid, test
+    df = trades(spark, root).withColumn("u", keyed_uniform(KEY)).persist()
+    return df.filter(F.col("u") < 0.6), df.filter((F.col("u") >= 0.6) & (F.col("u") < 0.8)), df.filter(F.col("u") >= 0.8)
 
 
 _TRIALS_SCHEMA = "trial_id int, n_trees int, max_depth int, max_features int, loss double, status string"
@@ -121,7 +107,9 @@ _TRIALS_SCHEMA = "trial_id int, n_trees int, max_depth int, max_features int, lo
 def property_random_trials(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Twenty forest settings drawn at random and their validation MSE."""
     train, valid, _ = _three_way(spark, root)
-    trials = random_trials(_forest_objective(train, valid), FOREST_SPACE, n, seed=42, parallelism=4)
+    forests = SharedForests(train, FEATURES, LABEL, seed=42)
+    checked = forests.binned(valid, 20_000)
+    trials = random_trials(None, FOREST_SPACE, n, seed=42, together=lambda settings: forests.losses(settings, checked))
     rows = [(t["trial_id"], t["n_trees"], t["max_depth"], t["max_features"], t["loss"], t["status"])
             for t in trials]
     return spark.createDataFrame(rows, _TRIALS_SCHEMA)
@@ -131,10 +119,13 @@ def property_forest_tuning(spark: SparkSession, root: str, max_evals: int = 40)
     """Forty adaptive trials over tree count, depth and features per split; the best is refitted
     on train and its test MSE recorded next to the trial table."""
     train, valid, test = _three_way(spark, root)
-    objective = _forest_objective(train, valid)
-    trials = mark_best(adaptive_search(objective, FOREST_SPACE, max_evals, seed=42, parallelism=4))
+    forests = SharedForests(train, FEATURES, LABEL, seed=42)
+    checked = forests.binned(valid, 20_000)
+    trials = mark_best(adaptive_search(None, FOREST_SPACE, max_evals, seed=42,
+                                       together=lambda settings: forests.losses(settings, checked)))
     best = next(t for t in trials if t["is_best"])
-    test_mse = _forest_objective(train, test)(best)
+    refitted = SharedForests(train, FEATURES, LABEL, seed=43)
+    test_mse = refitted.losses([best], refitted.binned(test, 20_000))[0]
     out = work_dir(spark, "property_forest_tuning")
     table = spark.createDataFrame(
         [(t["trial_id"], t["n_trees"], t["max_depth"], t["max_features"], t["loss"], t["status"],
