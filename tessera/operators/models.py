@@ -112,4 +112,6 @@ def kmeans(features: str = "features", k: int = 7, seed: int = 42, max_iter: int
 
 def fit_pipeline(train: DataFrame, features: Sequence[str], learner, extra_stages=()) -> PipelineModel:
     """Assemble (rows with a missing feature are skipped) and fit ``learner`` on ``train``."""
+    if isinstance(learner, (RandomForestClassifier, RandomForestRegressor)):
+        train = train.coalesce(most_parts(train))
     return Pipeline(stages=[*extra_stages, assemble(features), learner]).fit(train)

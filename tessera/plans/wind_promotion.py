@@ -10,7 +10,7 @@ from tessera.functions import shift_date
 from tessera.operators.features import assemble
 from tessera.operators.frame import date_slice
 from tessera.operators.metrics import regression_scores
-from tessera.operators.models import forest_regressor
+from tessera.operators.models import forest_regressor, most_parts
 from tessera.operators.network import NetworkRegressor
 from tessera.operators.parallel import run_all
 from tessera.operators.tracking import RunStore, new_run_id
@@ -52,7 +52,8 @@ def promote_wind_model(days: DataFrame, store: RunStore, as_of: str, versions=VE
     spark, usable = days.sparkSession, days.where(complete((*WEATHER, LABEL)))
     first, last, ahead = spark.range(1).select(
         *(shift_date(F.lit(as_of), n) for n in (-5, 0, 5))).first()
-    train = date_slice(usable, "day", "2014-01-01", "2018-01-01").persist()
+    train = date_slice(usable, "day", "2014-01-01", "2018-01-01")
+    train = train.coalesce(most_parts(train)).persist()
     test = date_slice(usable, "day", first, last).persist()
 
     def fit(algorithm: str, learner) -> tuple[str, int, float | None]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators.features import assemble
 from tessera.operators.frame import date_slice, distinct_by_key
 from tessera.operators.metrics import regression_scores
-from tessera.operators.models import forest_regressor
+from tessera.operators.models import forest_regressor, most_parts
 from tessera.operators.network import NetworkRegressor
 from tessera.operators.parallel import run_all
 from tessera.operators.tracking import RunStore, new_run_id
@@ -57,7 +57,8 @@ def wind_power_registry_forecast(spark: SparkSession, root: str, as_of: str = "2
     """Train two versions, register them in Production and Staging, forecast per stage."""
     days = distinct_by_key(wind_days(spark, root), ["farm_id", "day"])
     usable = days.filter(complete((*WEATHER, LABEL)))
-    train = date_slice(usable, "day", "2014-01-01", "2018-01-01").persist()
+    train = date_slice(usable, "day", "2014-01-01", "2018-01-01")
+    train = train.coalesce(most_parts(train)).persist()
     valid = date_slice(usable, "day", "2018-01-01", "2019-01-01").persist()
     store = RunStore(spark, work_dir(spark, "wind_power_registry_forecast"))
     store.seed_model_log(load(spark, root, "registry_log"))

@@ -1,9 +1,10 @@
 """Promotion of wind-power models: decisions in the log, and the whole job."""
 
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tessera.operators.models import forest_regressor, linear_regression
+from tessera.operators.models import forest_regressor, linear_regression, most_parts
 from tessera.operators.registry import current_versions
 from tessera.operators.tracking import RunStore
 from tessera.plans.wind import WEATHER, wind_days
@@ -44,6 +45,20 @@ def test_better_model_is_promoted_and_forecasts(spark, small, tmp_path):
     assert forecast.count() == coming.count() and forecast.where("expected_power is null").count() == 0
 
 
+def test_learners_get_few_partitions(spark, small, tmp_path):
+    seen = []
+
+    class Watched(LinearRegression):
+        def _fit(self, dataset):
+            seen.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    days = wind_days(spark, small).distinct().repartition(100)
+    line = ("line", "Production", lambda: Watched(labelCol="power"))
+    promote_wind_model(days, RunStore(spark, str(tmp_path)), "2019-06-25", (line,))
+    assert seen == [most_parts(days)] and seen[0] < 100
+
+
 def test_network_and_forest_beat_the_mean(spark, small):
     rows = wind_model_promotion(spark, small).collect()
     assert [(r.version, r.algorithm, r.old_stage) for r in rows] == [(1, "network", "Production"), (2, "forest", "Staging")]
