@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.forests import SharedForests
 from tessera.operators.models import fit_pipeline, forest_regressor
+from tessera.operators.tuning import Choice, Uniform, random_trials
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +50,17 @@ def test_one_unsplit_tree_of_exact_means(spark):
     assert forests.losses([setting(4, 4, 1)], checked) == pytest.approx([0])
     same = SharedForests(rows.withColumn("x", F.lit(1.0)), ["x"], "y")
     assert same.losses([setting(2, 3, 1)], same.binned(rows.withColumn("x", F.lit(1.0)), 1000)) == pytest.approx([1])
+
+
+def test_random_trials_share_one_growth(rows):
+    forests = SharedForests(rows, ["a", "b", "c"], "y")
+    checked, rounds = forests.binned(rows, 1000), []
+
+    def together(settings):
+        rounds.append(settings)
+        return forests.losses(settings, checked)
+
+    space = {"n_trees": Uniform(2, 9, 1), "max_depth": Uniform(1, 4, 1), "max_features": Choice((1, 2))}
+    trials = random_trials(None, space, 8, together=together)
+    assert [len(r) for r in rounds] == [8] and [t["trial_id"] for t in trials] == list(range(1, 9))
+    assert len(forests.trees) == sum(max((t["n_trees"] for t in trials if t["max_features"] == m), default=0) for m in (1, 2))
