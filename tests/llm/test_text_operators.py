@@ -1,5 +1,6 @@
 """Operators on single texts against plain versions.  All texts are made up for these tests."""
 
+import functools
 import math
 import os
 import re
@@ -92,6 +93,33 @@ def test_likelihood_baseline_and_normalised_trie(spark, frame):
     assert empty == []
 
 
+def test_likelihood_uses_every_context(spark, frame):
+    held, order = "doc_id % 4 = 1", 3
+    texts = {r.doc_id: b"\xff" * order + (r.text or "").encode().lower() + b"\xff" for r in frame.collect()}
+    after: dict[bytes, Counter] = {}
+    for i, t in texts.items():
+        for at in range(order, len(t)) if i % 4 != 1 else ():
+            for length in range(order + 1):
+                after.setdefault(t[at - length:at], Counter())[t[at]] += 1
+
+    @functools.cache
+    def share(context: bytes | None, symbol: int) -> float:
+        if context is None:
+            return 1 / 256
+        shorter = context[1:] if context else None
+        seen = after.get(context)
+        if not seen:
+            return share(shorter, symbol)
+        if symbol in seen:
+            return (seen[symbol] - 0.5) / seen.total()
+        return share(shorter, symbol) * 0.5 * len(seen) / seen.total() / (1 - sum(share(shorter, s) for s in seen))
+
+    expected = {i: sum(math.log10(share(t[at - order:at], t[at])) for at in range(order, len(t))) for i, t in texts.items()}
+    for shares in ({}, {"smallest_share": 0.01, "frequent_share": 0.001}, {"smallest_share": 2, "frequent_share": 2}):
+        found = {r.doc_id: r.score for r in ppm.score_texts(frame, held, order, **shares).collect()}
+        assert found == pytest.approx(expected, rel=1e-5)
+
+
 def test_trie_gives_distributions():
     block = next(blocks(pa.array([prose(2, 200), "", "abc"])))
     trie_rows = []
