Complete wind days (wind_complete_days): one shuffle, and no quadratic window

Symptom: The query shuffled 77 MB for 199,090 stored days (about 6 MB of Parquet), and its last stage took 351 task seconds.
Evidence: Rows were shuffled to drop copies, then to join the calendar, then by farm with ten (day, value) pairs each; first() over all later rows read these again for every row.
Fix: Rows are dealt by farm once. Each stored day makes the gap that follows it, so the calendar join is gone, and lead() that ignores nulls finds the next known value in one pass.
Effect: at 1 GB of input CPU 4706 -> 171 s, shuffle 0.78 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 386 -> 7 s, peak JVM execution memory of a task 541 -> 185 MB; at 6 GB of input CPU 26157 -> 384 s, shuffle 4.68 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 494 -> 23 s, peak JVM execution memory of a task 679 -> 906 MB; with hot keys, at 1 GB of input CPU 4175 -> 186 s, shuffle 0.78 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 361 -> 8 s, peak JVM execution memory of a task 541 -> 185 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,13 +12,8 @@ from tessera.operators.frame import distinct_by_key
 from tessera.plans.wind import WEATHER, wind_days
 
 
-def _between(column: str, day: str, by: list[str], circular: bool) -> Column:
-    """The known value, or that on the line between the nearest known ones before and after the day."""
-    order = Window.partitionBy(*by).orderBy(day)
-    value = F.when(~F.isnan(column), F.col(column))
-    point = F.when(value.isNotNull(), F.struct(F.col(day).alias("at"), value.alias("x")))
-    last = F.last(point, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    following = F.first(point, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))
+def _between(day: str, last: Column, following: Column, circular: bool) -> Column:
+    """The value known on the day, or that on the line between the nearest known ones before and after it."""
     share = F.datediff(F.col(day), last["at"]) / F.datediff(following["at"], last["at"])
     if circular:
         # The shorter way round, and upwards where both are equally long.
@@ -24,7 +22,7 @@ def _between(column: str, day: str, by: list[str], circular: bool) -> Column:
         filled = F.when(filled < 360, filled).when(filled.isNotNull(), 0.0)
     else:
         filled = last["x"] + (following["x"] - last["x"]) * share
-    return F.coalesce(value, filled)
+    return F.when(last["at"] == F.col(day), last["x"]).otherwise(filled)
 
 
 def complete_days(df: DataFrame, by: list[str], day: str, values: list[str], directions: list[str]) -> DataFrame:
@@ -32,14 +30,26 @@ def complete_days(df: DataFrame, by: list[str], day: str, values: list[str], dir
 
     ``stored`` tells whether the table has the day.  Null and NaN are missing; they are filled along a
     straight line between known values, for ``directions`` on the circle of degrees, and stay null
-    before the first and after the last known value.  A group holds one row per day at most.
+    before the first and after the last known value.  A group holds one row per day at most.  Rows
+    without a day are left out.  Where a group's key is null, its days count as not stored.
     """
-    once = distinct_by_key(df, [*by, day]).withColumn("stored", F.lit(True))
-    calendar = once.groupBy(*by).agg(F.min(day).alias("_from"), F.max(day).alias("_to")).select(
-        *by, F.explode(F.sequence("_from", "_to")).alias(day))
-    every = calendar.join(once, [*by, day], "left")
-    return every.select(*by, day, F.coalesce("stored", F.lit(False)).alias("stored"),
-                        *(_between(c, day, by, c in directions).alias(c) for c in values))
+    # Dealt by group once, the rows need no other shuffle: each stored day makes the gap that follows it.
+    once = distinct_by_key(df.where(F.col(day).isNotNull()).repartition(*by), [*by, day])
+    keyed = reduce(and_, (F.col(c).isNotNull() for c in by))
+    known = [F.when(keyed & F.col(c).isNotNull() & ~F.isnan(c), F.struct(F.col(day).alias("at"), F.col(c).alias("x")))
+             .alias(f"_known{i}") for i, c in enumerate(values)]
+    order = Window.partitionBy(*by).orderBy(day)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # first() over all later rows would read them again for every row; lead() goes through them once.
+    over = f"over (partition by {', '.join(f'`{c}`' for c in by)} order by `{day}`)"
+    around = once.select(*by, day, *known).select(
+        *by, F.col(day).alias("_day"), F.lead(day).over(order).alias("_next_day"),
+        *(F.last(f"_known{i}", ignorenulls=True).over(so_far).alias(f"_last{i}") for i in range(len(values))),
+        *(F.expr(f"lead(_known{i}) ignore nulls {over}").alias(f"_following{i}") for i in range(len(values))))
+    every = around.withColumn(day, F.explode(F.sequence("_day", F.coalesce(F.date_sub("_next_day", 1), "_day"))))
+    return every.select(*by, day, (keyed & (F.col(day) == F.col("_day"))).alias("stored"),
+                        *(_between(day, F.col(f"_last{i}"), F.col(f"_following{i}"), c in directions).alias(c)
+                          for i, c in enumerate(values)))
 
 
 def wind_complete_days(spark: SparkSession, root: str) -> DataFrame:

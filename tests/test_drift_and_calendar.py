@@ -48,3 +48,18 @@ def test_directions_take_the_shorter_way(spark):
     df = spark.createDataFrame([*rows, rows[0]], "f int, d date, a double")
     found = {(r.f, r.d.day): r.a for r in complete_days(df, ["f"], "d", ["a"], ["a"]).collect()}
     assert found == {(1, 1): 350, (1, 2): 0, (1, 3): 10, (1, 4): 20, (1, 5): 30, (1, 6): 120, (1, 7): 210, (1, 8): 300, (1, 9): 30, (2, 3): None, (2, 4): 5}
+
+
+def test_days_without_keys_and_copies(spark):
+    day = lambda n: dt.date(2020, 1, n)
+    rows = [(1, day(1), 1.0), (1, day(1), 1.0), (1, None, 9.0), (1, day(3), 3.0), (1, day(4), float("nan")), (None, day(1), 5.0), (None, day(2), 6.0), (2, None, 7.0)]
+    df = spark.createDataFrame(rows, "f int, d date, a double")
+    found = {(r.f, r.d.day): (r.stored, r.a) for r in complete_days(df, ["f"], "d", ["a"], []).collect()}
+    assert found == {(1, 1): (True, 1), (1, 2): (False, 2), (1, 3): (True, 3), (1, 4): (True, None), (None, 1): (False, None), (None, 2): (False, None)}
+    assert complete_days(df.limit(0), ["f"], "d", ["a"], []).collect() == []
+
+
+def test_days_are_completed_in_one_shuffle(spark, small):
+    plan = wind_complete_days(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert "unboundedfollowing" not in plan  # such a frame is read again for every row
