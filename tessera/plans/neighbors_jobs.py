Neighbour classifier (churn_knn_classifier): copies of customers are dropped once

Symptom: The query shuffled 101 MB for 202,000 rows of customers and read the table six times.
Evidence: The neighbour search reads its two inputs several times, and each time all copies were dropped anew by a shuffle, 50 MB in all.
Fix: The distinct customers are stored with the columns needed before they are split and searched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 885 -> 808 s, shuffle 1.18 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.06 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 195 -> 217 MB; at 6 GB of input CPU 7703 -> 6919 s, shuffle 15.69 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 0.36 GB, longest task 82 -> 106 s, peak JVM execution memory of a task 453 -> 403 MB; with hot keys, at 1 GB of input CPU 1063 -> 721 s, shuffle 1.31 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.06 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 226 -> 217 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.neighbors import nearest_neighbors
 from tessera.plans.churn import KEY, LABEL_COLUMN, labelled_customers, train_test
+from tessera.session import cut_lineage
 from tessera.sources import load
 
 USAGE_KEY = "CUST_ID"
@@ -51,7 +52,8 @@ def card_usage_knn_impute(spark: SparkSession, root: str) -> DataFrame:
 def churn_knn_classifier(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Each test customer's class by majority of its five nearest training customers."""
     df, features = labelled_customers(spark, root)
-    train, test = train_test(df)
+    # The search reads its inputs several times; stored, they are not rid of copies anew each time.
+    train, test = train_test(cut_lineage(df.select(KEY, LABEL_COLUMN, *features, "u")))
     neighbours = nearest_neighbors(test, train, KEY, features, k, carry=[LABEL_COLUMN],
                                    exclude_self=False)
     votes = neighbours.groupBy("query_key", LABEL_COLUMN).agg(F.count(F.lit(1)).alias("n"))

@@ -129,3 +129,12 @@ def test_products_keep_all_near_pairs():
         assert np.allclose(distance, far[row, col], rtol=1e-12)
         assert set(zip(*np.nonzero(far <= fifth[:, None]))) <= set(zip(row, col))
         assert len(row) < far.size / 4
+
+
+def test_classifier_searches_stored_customers(spark, small, monkeypatch):
+    searched = []
+    monkeypatch.setattr(nj, "nearest_neighbors", lambda *frames, **options: searched.extend(frames[:2]) or nearest_neighbors(*frames, **options))
+    assert nj.churn_knn_classifier(spark, small).count() > 0
+    assert len(searched) == 2
+    for frame in searched:  # reading them again must not drop copies again
+        assert "Exchange" not in frame._jdf.queryExecution().executedPlan().toString()
