@@ -138,3 +138,21 @@ def test_classifier_searches_stored_customers(spark, small, monkeypatch):
     assert len(searched) == 2
     for frame in searched:  # reading them again must not drop copies again
         assert "Exchange" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_planes_between_pivots_rule_out_cells(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(1e5, 1000, (3000, 4))
+    x[:300] = x[300]  # so that pivots coincide
+    x[400:430, 1] = np.nan
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "_key long, _x array<double>")
+    placed, cells = build_cells(df, [], 4, 30)
+    place = {c: i for i, c in enumerate(cells.ids)}
+    cell_of = np.array([place[r["_cell"]] for r in placed.orderBy("_key").collect()])
+    asked = x[290:600]
+    difference = asked[:, None] - x
+    distances = np.sqrt(4 / (~np.isnan(difference)).sum(2) * np.nansum(difference**2, axis=2))
+    low = cells.bounds(asked, np.zeros(len(asked)))
+    assert (low[:, cell_of] <= distances).all()
+    fifth = np.sort(distances, axis=1)[:, 4]
+    assert (low <= fifth[:, None])[~np.isnan(asked).any(1)].sum(1).mean() < 7
