@@ -6,11 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import phrases
 from tessera.llm.language_id import identify_languages
 from tessera.llm.phrases import best_phrases
 from tessera.llm.sharded_lloyd import cluster_vectors
+from tessera.llm.tables import stored
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -116,3 +118,18 @@ def test_languages_without_anything_to_learn(spark):
     documents = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
     assert {tuple(r) for r in identify_languages(documents).collect()} == {(1, "und", 0.0, True), (2, "und", 0.0, True)}
     assert identify_languages(documents.limit(0)).collect() == []
+
+
+def test_rare_phrases_are_not_carried_to_the_next_scan(spark, monkeypatch):
+    shard = F.expr("pmod(xxhash64(text), 2)").alias("shard")
+    dealt = spark.range(200).select(F.format_string("north wind w%d", "id").alias("text")).select("text", shard).orderBy("text").collect()
+    texts = [[r.text for r in dealt if r.shard == part] for part in (0, 1)]
+    # Thirty times in all, once in the first scan: just frequent, though its first count is dropped.
+    rows = [(t, "en") for t in [*texts[0][:1], *texts[1][:29]]]
+    rows += [(f"rare{i}", "en") for i in range(400)]
+    sizes = []
+    monkeypatch.setattr(phrases, "stored", lambda frame, job: sizes.append((job, frame.count())) or stored(frame, job))
+    found = best_phrases(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert [(r.phrase, r.a, r.l, r.r) for r in found] == [("north wind", 30, 30, 30)]
+    scans = [n for job, n in sizes if job == "phrase-counts"]
+    assert scans[1] < 300  # the other half of the rare words
